@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankkit.operators.comments import latest_versions
+from rankkit.operators.duplicates import exact_duplicates
+from rankkit.operators.segment import segment_tokens
 from rankkit.operators.ranking import global_rank
 from rankkit.operators.search import query_terms as _query_terms
 from rankkit.operators.search import search_sentences
@@ -22,7 +24,7 @@ from rankkit.operators.tfidf import (collection_frequency, doc_vectors, document
 from rankkit.operators.tokens import remove_stopwords, term_arrays, tokenize
 from rankkit.session import run_dir
 from rankkit.sources import store
-from rankkit.sources.tables import stop_list, table
+from rankkit.sources.tables import dictionary_words, stop_list, table
 
 #: The word ranked by :func:`search_word`; it occurs in the comment corpus.
 SEARCH_WORD = "veltrano"
@@ -209,3 +211,42 @@ def comment_length_stats(spark: SparkSession, base: str) -> DataFrame:
         F.avg(n).alias("avg_terms"),
         F.max(n).cast("bigint").alias("max_terms"),
         F.count_if(n == 0).alias("n_empty"))
+
+
+def comment_latest_versions(spark: SparkSession, base: str) -> DataFrame:
+    """One row per comment: its newest version, all columns as stored."""
+    return current_comments(spark, base)
+
+
+def stop_list_load(spark: SparkSession, base: str) -> DataFrame:
+    """The clean, lower-case stop word set ``(term)``."""
+    return stop_words(spark, base)
+
+
+def dictionary_load(spark: SparkSession, base: str) -> DataFrame:
+    """The clean segmentation dictionary ``(word, length)``."""
+    return dictionary_words(table(spark, base, "dictionary"))
+
+
+def exact_duplicate_comments(spark: SparkSession, base: str) -> DataFrame:
+    """``(comment_id, group_id, n_copies)`` for comments sharing a body up to
+    case and spacing."""
+    return exact_duplicates(current_comments(spark, base), "comment_id", "comment_body")
+
+
+def segment_han_runs(spark: SparkSession, base: str) -> DataFrame:
+    """``(comment_id, pos, piece_no, piece)``: Han-script terms split into
+    dictionary words, other terms whole."""
+    return segment_tokens(comment_tokens(spark, base), dictionary_load(spark, base))
+
+
+def segmented_tfidf(spark: SparkSession, base: str) -> DataFrame:
+    """The comment index built on segmented pieces, stop words removed after
+    splitting."""
+    current = current_comments(spark, base).select("comment_id", "comment_body")
+    pieces = segment_tokens(tokenize(current, "comment_id", "comment_body"),
+                            dictionary_load(spark, base))
+    toks = remove_stopwords(pieces.select("comment_id", F.col("piece").alias("term")),
+                            stop_words(spark, base))
+    tf = term_frequency(toks, "comment_id").withColumnRenamed("comment_id", "doc_id")
+    return tfidf(tf, document_frequency(tf), scalar_count(current))
