@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankkit.operators import daily_merge
 from rankkit.operators.comments import latest_versions
 from rankkit.operators.duplicates import exact_duplicates
 from rankkit.operators.segment import segment_tokens
@@ -250,3 +251,43 @@ def segmented_tfidf(spark: SparkSession, base: str) -> DataFrame:
                             stop_words(spark, base))
     tf = term_frequency(toks, "comment_id").withColumnRenamed("comment_id", "doc_id")
     return tfidf(tf, document_frequency(tf), scalar_count(current))
+
+
+#: Rows received before this instant form the initial current-comments table.
+MERGE_START = "2026-04-01 00:00:00"
+
+
+def merge_comments(spark: SparkSession, base: str, work: str) -> DataFrame:
+    """Build the current-comments table under ``work`` and merge the later
+    arrivals into it day by day; resumes after the last merged day."""
+    rows = comments(spark, base)
+    start = F.to_timestamp(F.lit(MERGE_START))
+    initial = latest_versions(rows.where(F.col("received_ts") < start))
+    return daily_merge.merge_daily(spark, initial, rows.where(F.col("received_ts") >= start),
+                                   work)
+
+
+def comment_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The current-comments table after merging every daily batch."""
+    return merge_comments(spark, base, run_dir(spark, "comment_merge"))
+
+
+def update_term_stats(spark: SparkSession, base: str, work: str) -> DataFrame:
+    """Apply the comment feed day by day to term statistics stored under
+    ``work`` and return the resulting index ``(doc_id, term, tf, df, weight)``."""
+    stop = stop_words(spark, base)
+
+    def doc_terms(batch: DataFrame) -> DataFrame:
+        toks = tokenize(batch.select("comment_id", "comment_body"), "comment_id", "comment_body")
+        return remove_stopwords(toks, stop).select("comment_id", "term")
+
+    rows = comments(spark, base).select("comment_id", "update_ts", "received_ts",
+                                        "comment_body")
+    daily_merge.apply_term_batches(spark, rows, doc_terms, work)
+    tf, df, size = daily_merge.current_term_stats(spark, work)
+    return tfidf(tf, df, size.select("n_docs").scalar())
+
+
+def incremental_term_stats(spark: SparkSession, base: str) -> DataFrame:
+    """The comment index kept by daily incremental updates."""
+    return update_term_stats(spark, base, run_dir(spark, "incremental_term_stats"))

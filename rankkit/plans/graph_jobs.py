@@ -176,3 +176,13 @@ def pagerank_top_pages(spark: SparkSession, base: str, k: int = 100) -> DataFram
     ranks = res.ranks.withColumnRenamed("id", "page_id")
     best = top_k(ranks, [F.col("rank").desc(), F.col("page_id").asc()], k)
     return best.select(F.col("position").cast("int"), "page_id", "rank")
+
+
+def monte_carlo_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    """``(page_id, rank_est)``: link ranks estimated from random surfer walks."""
+    from rankkit.operators.random_walks import walk_ranks
+
+    _, edges, nodes = _graph(spark, base)
+    est = walk_ranks(spark, edges, nodes.withColumnRenamed("page_id", "id"),
+                     run_dir(spark, "random_walks"))
+    return est.withColumnRenamed("id", "page_id")
