@@ -43,6 +43,19 @@ def batch_days(rows: DataFrame, ts_col: str = "received_ts") -> list:
     return [r["d"] for r in days.collect()]
 
 
+def stage_by_day(spark: SparkSession, rows: DataFrame, path: str,
+                 ts_col: str = "received_ts") -> tuple[DataFrame, list]:
+    """Write ``rows`` once, partitioned by UTC day of ``ts_col``, so each
+    day's batch is read by partition pruning instead of a full scan.
+    Returns the staged table (column ``_day``) and its days in order."""
+    if _read(spark, path) is None:
+        rows.withColumn("_day", F.to_date(ts_col)).hint("rebalance", "_day") \
+            .write.mode("overwrite").partitionBy("_day").parquet(path)
+    staged = spark.read.parquet(path)
+    days = [r["_day"] for r in staged.select("_day").distinct().orderBy("_day").collect()]
+    return staged, days
+
+
 def last_applied_day(spark: SparkSession, work: str):
     """The last day recorded as applied under ``work``, or None."""
     progress = _read(spark, f"{work}/progress")
@@ -74,22 +87,24 @@ def merge_daily(spark: SparkSession, initial: DataFrame, arrivals: DataFrame, wo
     target = f"{work}/target"
     columns = initial.columns
     if _read(spark, target) is None:
-        initial.withColumn("_bucket", _bucket(key, buckets)) \
+        initial.withColumn("_bucket", _bucket(key, buckets)).hint("rebalance", "_bucket") \
             .write.mode("overwrite").partitionBy("_bucket").parquet(target)
     done = last_applied_day(spark, work)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    for day in batch_days(arrivals, ts_col):
+    staged, days = stage_by_day(spark, arrivals, f"{work}/arrivals", ts_col)
+    for day in days:
         if done is not None and day <= done:
             continue
-        batch = (latest_versions(arrivals.where(F.to_date(ts_col) == F.lit(day)), key, version)
+        today = staged.where(F.col("_day") == F.lit(day)).drop("_day")
+        batch = (latest_versions(today, key, version)
                  .withColumn("_bucket", _bucket(key, buckets)))
         touched = batch.select("_bucket").distinct()
         current = spark.read.parquet(target).join(F.broadcast(touched), "_bucket", "left_semi")
         merged = latest_versions(current.unionByName(batch), key, version)
         staging = f"{work}/staging/day={day.isoformat()}"
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy("_bucket") \
-            .parquet(target)
+        merged.hint("rebalance", "_bucket").write.mode("overwrite").parquet(staging)
+        spark.read.parquet(staging).hint("rebalance", "_bucket").write.mode("overwrite") \
+            .partitionBy("_bucket").parquet(target)
         _mark_applied(spark, work, day)
     return spark.read.parquet(target).select(*columns)
 
@@ -110,10 +125,12 @@ def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: st
     """
     log = f"{work}/log"
     done = last_applied_day(spark, work)
-    for day in batch_days(docs, ts_col):
+    staged, days = stage_by_day(spark, docs, f"{work}/arrivals", ts_col)
+    for day in days:
         if done is not None and day <= done:
             continue
-        batch = latest_versions(docs.where(F.to_date(ts_col) == F.lit(day)), key, version)
+        batch = latest_versions(staged.where(F.col("_day") == F.lit(day)).drop("_day"),
+                                key, version)
         state = _read(spark, log)
         if state is not None:
             stored = (state.where(F.col("kind") == "version")
@@ -142,7 +159,7 @@ def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: st
         out = rows[0]
         for r in rows[1:]:
             out = out.unionByName(r)
-        out.write.mode("overwrite").parquet(f"{log}/day={day.isoformat()}")
+        out.hint("rebalance").write.mode("overwrite").parquet(f"{log}/day={day.isoformat()}")
         _mark_applied(spark, work, day)
 
 

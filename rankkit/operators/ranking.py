@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankkit.session import checkpoint_root
+
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -31,11 +33,15 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
 
     Rows are range-partitioned on the order, each range is numbered on its
     own, and a tiny table of per-range counts gives every range its offset.
-    Only that table (one row per range) is broadcast.
+    Only that table (one row per range) is broadcast. The partitioned rows
+    are checkpointed once, so the counts and the numbering see the same
+    ranges (range bounds come from sampling and could differ if recomputed).
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = (df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",

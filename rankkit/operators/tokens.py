@@ -35,4 +35,5 @@ def remove_stopwords(tokens: DataFrame, stop: DataFrame,
     shuffled for this step.
     """
     stop = stop.select(F.col("term").alias(term_col))
-    return tokens.join(broadcast_if_small(stop), term_col, "left_anti")
+    return (tokens.join(broadcast_if_small(stop), term_col, "left_anti")
+            .select(*tokens.columns))
