@@ -20,7 +20,9 @@ Scale design:
 * Contributions are summed per ``dst`` with map-side partial aggregation.
 * After every round the ranks are written to the state folder and read
   back, which cuts lineage and lets a stopped job resume from the last
-  stored round.
+  stored round. The round's statistics are observed while the ranks are
+  written (counted once per committed task), so the stop test costs no
+  extra pass.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
@@ -193,16 +195,18 @@ def iterate(spark: SparkSession, edges: DataFrame, start: DataFrame, state_dir:
                            .alias("rank"),
                            F.col("rank").alias("prev_rank"), "dangling"))
             nxt = last + 1
-            new.write.mode("overwrite").parquet(_round_path(state_dir, nxt))
-            stored = spark.read.parquet(_round_path(state_dir, nxt))
             delta = F.abs(F.col("rank") - F.col("prev_rank"))
-            stats = stored.agg(
+            obs = Observation(f"pagerank_round_{nxt}")
+            new.observe(
+                obs,
                 F.count_if(delta < tol).alias("n_converged"),
                 F.max(delta).alias("max_delta"),
                 F.sum("rank").alias("total_rank"),
                 F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))
                 .alias("dangling_rank"),
-                F.count(F.lit(1)).alias("n_nodes")).first()
+                F.count(F.lit(1)).alias("n_nodes"),
+            ).write.mode("overwrite").parquet(_round_path(state_dir, nxt))
+            stats = obs.get
             spark.createDataFrame(
                 [(stats["n_converged"], stats["max_delta"], stats["total_rank"],
                   stats["dangling_rank"], stats["n_nodes"])],
