@@ -50,8 +50,16 @@ def read_term_stats(spark: SparkSession, base: str, *names: str) -> list[DataFra
 
 
 def write_index(index: DataFrame, size: DataFrame, base: str) -> None:
-    """Store a search index and its corpus size side by side, replacing both."""
-    write_table(index, base, "index")
+    """Store a search index and its corpus size side by side, replacing both.
+
+    The index is range-partitioned and sorted on ``(term, doc_id)``: files
+    are read in parallel, a very common term's postings are spread over
+    several ranges, and Parquet row-group statistics on ``term`` let a
+    single-term lookup skip most of the index.
+    """
+    n = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = index.repartitionByRange(n, "term", "doc_id").sortWithinPartitions("term", "doc_id")
+    write_table(ordered, base, "index")
     write_table(size, base, "corpus_size")
 
 
