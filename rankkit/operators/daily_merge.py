@@ -139,7 +139,9 @@ def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: st
                        .where(F.col("_old").isNull() | (F.col(version) > F.col("_old"))))
         else:
             changed = batch.withColumn("_old", F.lit(None).cast("timestamp"))
-        new_tf = (doc_terms(changed).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+        changed = changed.persist()
+        new_tf = (doc_terms(changed).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+                  .persist())
         versions = changed.select(key, F.col(version).alias("version"), "_old")
         rows = [versions.select(F.lit("version").alias("kind"), key, "version",
                                 F.lit(None).cast("string").alias("term"),
@@ -160,6 +162,8 @@ def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: st
         for r in rows[1:]:
             out = out.unionByName(r)
         out.hint("rebalance").write.mode("overwrite").parquet(f"{log}/day={day.isoformat()}")
+        changed.unpersist()
+        new_tf.unpersist()
         _mark_applied(spark, work, day)
 
 

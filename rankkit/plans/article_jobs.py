@@ -32,8 +32,15 @@ def article_tfidf(spark: SparkSession, base: str) -> DataFrame:
     return _grouped_tfidf(docs, "article_id", stop_words(spark, base))
 
 
+#: Weights are compared at this many decimals when ranking, so values that
+#: are equal in exact arithmetic (2 ln 27 and 6 ln 3) tie and fall to the term
+#: order instead of to last-bit rounding noise.
+RANK_DECIMALS = 9
+
+
 def _top_terms(weights: DataFrame, group: str, k: int) -> DataFrame:
-    best = top_k_per_group(weights, [group], [F.col("weight").desc(), F.col("term")], k)
+    order = [F.round("weight", RANK_DECIMALS).desc(), F.col("term")]
+    best = top_k_per_group(weights, [group], order, k)
     return best.select(group, F.col("rank").cast("int"), "term", "weight")
 
 

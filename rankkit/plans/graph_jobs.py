@@ -16,6 +16,10 @@ from rankkit.session import run_dir
 from rankkit.sources.adjacency import adjacency_lines, parse_adjacency, write_lines
 from rankkit.sources.tables import table
 
+#: Ranks are compared at this many decimals when ordering pages (see
+#: :data:`rankkit.plans.url_jobs.RANK_DECIMALS`).
+RANK_DECIMALS = 9
+
 
 def rank_lines(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "rank_lines")
@@ -174,7 +178,7 @@ def pagerank_top_pages(spark: SparkSession, base: str, k: int = 100) -> DataFram
     """``(position, page_id, rank)``: the ``k`` best-ranked pages."""
     res = run_pagerank(spark, base, run_dir(spark, "pagerank_top"))
     ranks = res.ranks.withColumnRenamed("id", "page_id")
-    best = top_k(ranks, [F.col("rank").desc(), F.col("page_id").asc()], k)
+    best = top_k(ranks, [F.round("rank", RANK_DECIMALS).desc(), F.col("page_id").asc()], k)
     return best.select(F.col("position").cast("int"), "page_id", "rank")
 
 
