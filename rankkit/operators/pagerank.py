@@ -105,6 +105,7 @@ def read_trace(spark: SparkSession, state_dir: str) -> DataFrame:
 def _prepare(spark: SparkSession, edges: DataFrame, start: DataFrame, state_dir: str,
              heavy_min_degree: int) -> None:
     """Store distinct weighted edges (flagged heavy or light) and round 0."""
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     shares = pairs.join(deg, "src").select(
@@ -123,6 +124,7 @@ def _prepare(spark: SparkSession, edges: DataFrame, start: DataFrame, state_dir:
                       F.col("rank").cast("double").alias("prev_rank"),
                       F.coalesce("_d", F.lit(False)).alias("dangling")))
     round0.write.mode("overwrite").parquet(_round_path(state_dir, 0))
+    edges.unpersist()
 
 
 def _final(spark: SparkSession, state_dir: str, last: int, converged: bool,
