@@ -23,7 +23,7 @@ from rankkit.operators.search import search_word as _search_word
 from rankkit.operators.tfidf import (collection_frequency, doc_vectors, document_frequency,
                                      formatted_entries, scalar_count, term_frequency, tfidf)
 from rankkit.operators.tokens import remove_stopwords, term_arrays, tokenize
-from rankkit.session import run_dir
+from rankkit.session import run_dir, use_utc
 from rankkit.sources import store
 from rankkit.sources.tables import dictionary_words, stop_list, table
 
@@ -260,6 +260,7 @@ MERGE_START = "2026-04-01 00:00:00"
 def merge_comments(spark: SparkSession, base: str, work: str) -> DataFrame:
     """Build the current-comments table under ``work`` and merge the later
     arrivals into it day by day; resumes after the last merged day."""
+    use_utc(spark)
     rows = comments(spark, base)
     start = F.to_timestamp(F.lit(MERGE_START))
     initial = latest_versions(rows.where(F.col("received_ts") < start))
@@ -275,6 +276,7 @@ def comment_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
 def update_term_stats(spark: SparkSession, base: str, work: str) -> DataFrame:
     """Apply the comment feed day by day to term statistics stored under
     ``work`` and return the resulting index ``(doc_id, term, tf, df, weight)``."""
+    use_utc(spark)
     stop = stop_words(spark, base)
 
     def doc_terms(batch: DataFrame) -> DataFrame:

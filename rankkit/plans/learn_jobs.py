@@ -10,7 +10,7 @@ from rankkit.operators.ranking import top_k_per_group
 from rankkit.operators.tfidf import document_frequency, tfidf
 from rankkit.operators.tokens import remove_stopwords
 from rankkit.plans.comment_jobs import current_comments, stop_words
-from rankkit.session import run_dir
+from rankkit.session import run_dir, use_utc
 
 #: Comments written before this instant train the pick model; later ones are scored.
 SCORING_START = "2026-05-01 00:00:00"
@@ -20,6 +20,7 @@ TOPICS = 20
 def editors_pick_classifier(spark: SparkSession, base: str) -> DataFrame:
     """``(comment_id, p_pick)`` for comments written from :data:`SCORING_START`
     on, scored by a model trained on earlier comments and stored first."""
+    use_utc(spark)
     docs = learn.text_features(current_comments(spark, base), "comment_body")
     start = F.to_timestamp(F.lit(SCORING_START))
     model_dir = f"{run_dir(spark, 'pick_model')}/model"

@@ -61,3 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Interpret timestamps in UTC. Jobs that cut data into calendar days or
+    clock hours call this first, so their boundaries are UTC ones."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
