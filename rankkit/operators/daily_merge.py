@@ -90,7 +90,6 @@ def merge_daily(spark: SparkSession, initial: DataFrame, arrivals: DataFrame, wo
         initial.withColumn("_bucket", _bucket(key, buckets)).hint("rebalance", "_bucket") \
             .write.mode("overwrite").partitionBy("_bucket").parquet(target)
     done = last_applied_day(spark, work)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     staged, days = stage_by_day(spark, arrivals, f"{work}/arrivals", ts_col)
     for day in days:
         if done is not None and day <= done:
@@ -104,7 +103,7 @@ def merge_daily(spark: SparkSession, initial: DataFrame, arrivals: DataFrame, wo
         staging = f"{work}/staging/day={day.isoformat()}"
         merged.hint("rebalance", "_bucket").write.mode("overwrite").parquet(staging)
         spark.read.parquet(staging).hint("rebalance", "_bucket").write.mode("overwrite") \
-            .partitionBy("_bucket").parquet(target)
+            .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target)
         _mark_applied(spark, work, day)
     return spark.read.parquet(target).select(*columns)
 
