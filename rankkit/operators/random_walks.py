@@ -12,27 +12,61 @@ a range-partitioned global numbering, so every page's entries are one
 contiguous run starting at ``first``. A walker at page ``p`` draws
 ``j < out_degree(p)`` and looks up entry ``first(p) + j`` with an equi-join
 on that unique number, so a hub's links are never gathered in one place.
-Walker positions are written after every step, which cuts lineage.
+
+Random draws are hashes of (walker, step, seed), not ``rand()``: a task
+that is recomputed after a lost executor makes exactly the same moves. That
+also lets several hops run in one job; each walker carries the pages it
+visited in the block, and the walkers still moving are written after every
+block, which cuts lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankkit.operators.ranking import global_rank
 
 DAMPING = 0.85
 WALKERS_PER_PAGE = 64
+#: Hops chained in one Spark job.
+HOPS_PER_JOB = 8
+
+_SCALE = float(1 << 53)
+
+
+def _uniform(walker: Column, step: int, salt: int, seed: int) -> Column:
+    """A uniform draw in [0, 1) fixed by walker, step and seed."""
+    h = F.xxhash64(walker, F.lit(step), F.lit(salt), F.lit(seed))
+    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_SCALE)
+
+
+def _hop(walkers: DataFrame, pages: DataFrame, entries: DataFrame, step: int,
+         damping: float, seed: int) -> DataFrame:
+    """Move every live walker one step; stopped walkers keep their row."""
+    at = walkers.join(pages, "id")
+    go = (F.col("alive") & (F.col("deg") > 0)
+          & (_uniform(F.col("walker"), step, 0, seed) < F.lit(damping)))
+    pick = F.col("first") + F.floor(_uniform(F.col("walker"), step, 1, seed)
+                                    * F.col("deg")).cast("long")
+    staged = at.select("walker", "id", "path", go.alias("alive"),
+                       F.when(go, pick).alias("g"))
+    moved = staged.join(entries.select("g", F.col("dst").alias("_next")), "g", "left")
+    return moved.select(
+        "walker",
+        F.coalesce("_next", "id").alias("id"),
+        F.col("alive"),
+        F.when(F.col("alive"), F.concat("path", F.array("_next"))).otherwise(F.col("path"))
+        .alias("path"))
 
 
 def walk_ranks(spark: SparkSession, edges: DataFrame, nodes: DataFrame, work: str,
                walkers_per_page: int = WALKERS_PER_PAGE, damping: float = DAMPING,
-               seed: int = 11) -> DataFrame:
+               seed: int = 11, hops_per_job: int = HOPS_PER_JOB) -> DataFrame:
     """``(id, rank_est)`` for every page of ``nodes`` (column ``id``).
 
     ``edges`` is ``(src, dst)``, one row per link entry. Walks run until no
-    walker is left; per-step visit counts are stored under ``work``.
+    walker is left; visited pages are stored under ``work`` block by block.
     """
     numbered = global_rank(edges.select("src", "dst"), [F.col("src"), F.col("dst")], "_g")
     numbered = numbered.select("src", "dst", (F.col("_g") - 1).alias("g"))
@@ -46,24 +80,25 @@ def walk_ranks(spark: SparkSession, edges: DataFrame, nodes: DataFrame, work: st
     pages.write.mode("overwrite").parquet(f"{work}/pages")
     pages = spark.read.parquet(f"{work}/pages")
 
-    start = pages.select("id", F.explode(F.sequence(F.lit(1), F.lit(walkers_per_page)))
-                         .alias("_w")).select("id")
-    start.write.mode("overwrite").parquet(f"{work}/walkers/step=0")
-    step, alive = 0, 1
-    while alive:
-        walkers = spark.read.parquet(f"{work}/walkers/step={step}").select("id")
-        moving = (walkers.join(pages, "id")
-                  .where((F.col("deg") > 0) & (F.rand(seed + 2 * step) < damping))
-                  .select((F.col("first") + F.floor(F.rand(seed + 2 * step + 1) * F.col("deg"))
-                           .cast("long")).alias("g")))
-        moved = moving.join(entries.select("g", F.col("dst").alias("id")), "g").select("id")
-        obs = Observation(f"walk_step_{step}")
-        moved.observe(obs, F.count(F.lit(1)).alias("n")) \
-            .write.mode("overwrite").parquet(f"{work}/walkers/step={step + 1}")
-        alive = obs.get["n"]
-        step += 1
-    visits = spark.read.parquet(f"{work}/walkers").groupBy("id").agg(
-        F.count(F.lit(1)).alias("_v"))
+    start = (pages.select("id", F.explode(F.sequence(F.lit(1), F.lit(walkers_per_page)))
+                          .alias("_w"))
+             .select(F.xxhash64("id", "_w").alias("walker"), "id", F.lit(True).alias("alive"),
+                     F.array("id").alias("path")))
+    start.write.mode("overwrite").parquet(f"{work}/blocks/block=0")
+    block, step = 0, 0
+    while True:
+        walkers = (spark.read.parquet(f"{work}/blocks/block={block}")
+                   .where("alive").select("walker", "id", "alive",
+                                          F.array().cast("array<bigint>").alias("path")))
+        if walkers.limit(1).count() == 0:
+            break
+        for _ in range(hops_per_job):
+            walkers = _hop(walkers, pages, entries, step, damping, seed)
+            step += 1
+        block += 1
+        walkers.write.mode("overwrite").parquet(f"{work}/blocks/block={block}")
+    visits = (spark.read.parquet(f"{work}/blocks").select(F.explode("path").alias("id"))
+              .groupBy("id").agg(F.count(F.lit(1)).alias("_v")))
     scale = (1.0 - damping) / walkers_per_page
     return (pages.select("id").join(visits, "id", "left")
             .select("id", (F.coalesce("_v", F.lit(0)) * F.lit(scale)).alias("rank_est")))
