@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,10 +95,10 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 class _Rows:
     """Ragged feature lists as one flat array."""
 
-    def __init__(self, lists: list[np.ndarray]):
+    def __init__(self, lists: pa.Array):
         self.n = len(lists)
-        self.row = np.repeat(np.arange(self.n), [len(x) for x in lists])
-        self.feature = np.concatenate([np.zeros(0, np.int32), *lists])
+        self.row = np.repeat(np.arange(self.n, dtype=np.int32), np.asarray(pc.list_value_length(lists)))
+        self.feature = np.asarray(lists.flatten())
 
     def logits(self, weight: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weight[self.feature], self.n)
@@ -110,16 +111,15 @@ class _Rows:
         self.row, self.feature = self.row[kept], self.feature[kept]
 
 
-def fit_weights(own: list[np.ndarray], swapped: list[np.ndarray | None], toxic: np.ndarray,
+def fit_weights(own: pa.Array, swapped: pa.Array, toxic: np.ndarray,
                 sparsity: float = 0.06, fairness: float = 1.0,
                 steps: int = 60) -> tuple[np.ndarray, float]:
     """Logistic regression by adaptive gradient steps: first with an L1 penalty
     of ``sparsity / sqrt(rows)`` that picks the features, then on those alone to
     undo its shrinking. Both add ``fairness`` times the mean squared score
-    change under the swap."""
-    pairs = [i for i, other in enumerate(swapped) if other is not None]
-    rows, before = _Rows(own), _Rows([own[i] for i in pairs])
-    after = _Rows([swapped[i] for i in pairs])
+    change under the swap. ``swapped`` is null where nothing was swapped."""
+    pairs = pc.is_valid(swapped)
+    rows, before, after = _Rows(own), _Rows(own.filter(pairs)), _Rows(swapped.filter(pairs))
     usable = np.bincount(rows.feature, minlength=1 << BITS) >= 3
     weight, n = np.zeros(1 << BITS), max(1, rows.n)
     bias = float(np.log((toxic.sum() + 1) / (n - toxic.sum() + 1)))
@@ -130,7 +130,7 @@ def fit_weights(own: list[np.ndarray], swapped: list[np.ndarray | None], toxic:
         for _ in range(steps):
             error = (_sigmoid(rows.logits(weight) + bias) - toxic) / n
             slope = rows.gradient(error) + (0 if shrink else 1e-5) * weight
-            if pairs:
+            if before.n:
                 change = 2 * fairness * (before.logits(weight) - after.logits(weight)) / n
                 slope += before.gradient(change) - after.gradient(change)
             scale += slope ** 2
@@ -158,13 +158,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
             .select("_toxic", F.arrow_udf(
                 training_features, "struct<own array<int>, swapped array<int>>")(text_col).alias("_f"))
-            .select("_toxic", "_f.own", "_f.swapped").toArrow())
-    own, swapped = ([None if x is None else np.asarray(x, np.int32) for x in _lists(rows[c])]
+            .select("_toxic", "_f.own", "_f.swapped").toArrow().combine_chunks())
+    own, swapped = (rows[c].combine_chunks() if len(rows) else pa.array([], pa.list_(pa.int32()))
                     for c in ("own", "swapped"))
     weight, bias = fit_weights(own, swapped, rows["_toxic"].to_numpy())
     found = np.flatnonzero(weight)
     return ToxicityModel(found.astype(np.int32), weight[found], bias)
-
-
-def _lists(column: pa.ChunkedArray) -> list[np.ndarray | None]:
-    return list(column.to_pandas()) if len(column) else []
