@@ -30,7 +30,7 @@ _SEEN = 1_000_000
 def spare(band: int) -> int:
     """Segments that a set indexes beyond what the bound asks for, so that it
     can leave out as many of its most crowded ones."""
-    return 2 ** (band + 1) // 32
+    return max(min(2 ** band // 2, 32), 2 ** band // 16)
 
 
 def _tagged(values: np.ndarray, band: int, kind: int) -> np.ndarray:
@@ -40,7 +40,7 @@ def _tagged(values: np.ndarray, band: int, kind: int) -> np.ndarray:
 
 def _band_signatures(sets: np.ndarray, band: int, bound: int) -> Iterator[np.ndarray]:
     need = bound + 1 + spare(band)
-    count = int(0.4 * 2 ** (band + 1)) + 8
+    count = 2 ** band + 96
     segment = ((sets >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
     first = np.flatnonzero(np.diff(segment, prepend=np.uint64(count)))
     tokens = mix(sets)
@@ -113,23 +113,27 @@ def _index(percent: int):
     return index
 
 
+def _packed_sets(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(word_hashes(text)[0]).tobytes() for text in utf8(texts)], pa.binary())
+
+
 def _similar(percent: int):
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for a, b in zip(utf8(left), utf8(right)):
-            a, b = shingles(word_hashes(a)[0]), shingles(word_hashes(b)[0])
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pa.array(out)
+        for a, b in zip(left.to_pylist(), right.to_pylist()):
+            both = np.sort(np.frombuffer(a + b, np.uint64))
+            common = np.count_nonzero(both[1:] == both[:-1])
+            out.append(100 * common >= percent * (len(both) - common))
+        return pa.array(out, pa.bool_())
 
     return F.arrow_udf(similar, "boolean")
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose texts are similar enough."""
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("_text").alias("_ta")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("_text").alias("_tb")), "b")
-            .where(_similar(percent)("_ta", "_tb")).select("a", "b"))
+def _verified(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough."""
+    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("_set").alias("_left")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("_set").alias("_right")), "b")
+            .where(_similar(percent)("_left", "_right")).select("a", "b"))
 
 
 def _shared_signatures(docs: DataFrame, sizes: DataFrame, text_col: str, percent: int) -> DataFrame:
@@ -139,35 +143,45 @@ def _shared_signatures(docs: DataFrame, sizes: DataFrame, text_col: str, percent
             .withColumns({"_low": F.min("node").over(bucket), "_high": F.max("node").over(bucket)})
             .where("_low <> _high").select("sig", "node").distinct()
             .withColumn("_crowd", F.count("*").over(bucket)))
-    tag, band = F.col("sig").bitwiseAND(F.lit(7)), F.floor(F.log2("n_shingles"))
-    is_below = (band % 2 != F.floor(tag / 3)).cast("int")
+    tag, own_band = F.col("sig").bitwiseAND(F.lit(7)), F.floor(F.log2("n_shingles"))
+    # A set's signatures are from its own band or the one below.
+    band = own_band - (own_band % 2 != F.floor(tag / 3)).cast("int")
+    spares = F.element_at(F.array(*(F.lit(spare(b)) for b in range(40))), (band + 1).cast("int"))
     crowded = Window.partitionBy("node", tag).orderBy(F.desc("_crowd"), "sig")
     return (rows.join(sizes, "node")
-            .withColumn("_spare", F.floor(F.pow(F.lit(2), band + 1 - is_below) / 32))
-            .withColumn("_rank", F.row_number().over(crowded))
-            .where("_rank > _spare").select("sig", "node"))
+            .withColumns({"_rank": F.row_number().over(crowded),
+                          "weight": F.sum("_crowd").over(Window.partitionBy("node"))})
+            .where(F.col("_rank") > spares).select("sig", "node", "n_shingles", "weight"))
 
 
-def _links(spark: SparkSession, rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Components (node, root) of the sets that share signatures."""
+def _links(spark: SparkSession, rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components (node, root) of the sets that share signatures.
+
+    The sets that share most with others lead: the original of a group of near
+    copies shares more with each copy than the copies share among themselves.
+    """
     links, roots, leaders = None, None, 1
-    order = Window.partitionBy("sig").orderBy("node")
+    order = Window.partitionBy("sig").orderBy(F.desc("weight"), "node")
+    columns = ["sig", "node", "n_shingles", "weight"]
     while True:
         # Leaders are compared with the rest of their bucket, then leave it.
         ranked = rows.withColumn("_n", F.row_number().over(order))
         lead = ranked.where(F.col("_n") <= leaders)
-        pairs = lead.select("sig", F.col("node").alias("a"), F.col("root").alias("_ra")).join(
-            ranked.select("sig", F.col("node").alias("b"), F.col("root").alias("_rb")), "sig") \
-            .where("a < b and _ra <> _rb").select("a", "b").distinct()
-        found = stored(spark, _verified(texts, pairs, percent), "similar-sets")
+        pairs = (lead.alias("l").join(ranked.alias("r"), "sig")
+                 .where("l._n < r._n and l.root <> r.root")
+                 .where(F.least("l.n_shingles", "r.n_shingles") * 100
+                        >= F.greatest("l.n_shingles", "r.n_shingles") * percent)
+                 .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+                 .distinct())
+        found = stored(spark, _verified(sets, pairs, percent), "similar-sets")
         links = found if links is None else links.union(found)
         roots = connected_components(spark, links)
-        rows = (ranked.where(F.col("_n") > leaders).select("sig", "node")
+        rows = (ranked.where(F.col("_n") > leaders).select(*columns)
                 .join(roots.select("node", F.col("root").alias("_new")), "node", "left")
-                .select("sig", "node", F.coalesce("_new", "node").alias("root"))
+                .select(*columns, F.coalesce("_new", "node").alias("root"))
                 .withColumns({"_low": F.min("root").over(Window.partitionBy("sig")),
                               "_high": F.max("root").over(Window.partitionBy("sig"))})
-                .where("_low <> _high").select("sig", "node", "root"))
+                .where("_low <> _high").select(*columns, "root"))
         rows = stored(spark, rows, "open-buckets")
         if rows.isEmpty():
             return roots
@@ -200,11 +214,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text_col: str = "text"
     rows = stored(spark, _shared_signatures(docs, nodes.select("node", "n_shingles"), text_col, percent),
                   "shared-segments")
     wanted = stored(spark, nodes.join(rows.select("node").distinct(), "node").select("node", "_row.*"),
-                    "compared-sets")
-    texts = stored(spark, docs.select(*row_key(id_col, text_col), F.col(text_col).alias("_text"))
-                   .join(broadcast_if_small(wanted), ROW).dropDuplicates(["node"])
-                   .select("node", "_text"), "compared-texts")
-    roots = _links(spark, rows.withColumn("root", F.col("node")), texts, percent)
+                    "compared-ids")
+    compared = stored(spark, docs.select(*row_key(id_col, text_col), F.col(text_col).alias("_text"))
+                      .join(broadcast_if_small(wanted), ROW).dropDuplicates(["node"])
+                      .select("node", F.arrow_udf(_packed_sets, "binary")("_text").alias("_set")),
+                      "compared-sets")
+    roots = _links(spark, rows.withColumn("root", F.col("node")), compared, percent)
     # A linked component takes its smallest document id, whatever its root.
     member = nodes.select("node", "_least").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
