@@ -15,7 +15,8 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 
 #: Code points U+0000..U+0020 at either end of a string, the set that Java's
 #: String.trim removes (spaces, tabs, CR, LF and other controls).
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+#: ``\z`` is the very end; ``$`` would also match before a final line break.
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 #: Any run of Unicode White_Space, no-break space included.
 _WHITE_SPACE_RUN = r"\p{IsWhite_Space}+"

@@ -11,8 +11,8 @@ Two stored tables are kept current, one day of ``received_ts`` at a time:
 The current-rows table is partitioned by a hash bucket of the key. A day's
 merge reads only the buckets the batch touches, stages the merged rows and
 then overwrites just those partitions, so untouched buckets are never
-rewritten. Term statistics are kept as an append-only log, one folder per
-day; the current state is the newest version of each document in the log.
+rewritten. Term statistics are kept as a log with one folder per kind of row
+and day; the current state is the newest version of each document in the log.
 
 After each day a marker row records it as applied; a restart resumes after
 the last marked day. Re-applying a day whose marker is missing is safe:
@@ -22,7 +22,7 @@ merging the same batch twice changes nothing.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankkit.operators.comments import latest_versions
@@ -37,12 +37,6 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def batch_days(rows: DataFrame, ts_col: str = "received_ts") -> list:
-    """The UTC calendar days present in ``rows``, in order (one value per day)."""
-    days = rows.select(F.to_date(ts_col).alias("d")).distinct().orderBy("d")
-    return [r["d"] for r in days.collect()]
-
-
 def stage_by_day(spark: SparkSession, rows: DataFrame, path: str,
                  ts_col: str = "received_ts") -> tuple[DataFrame, list]:
     """Write ``rows`` once, partitioned by UTC day of ``ts_col``, so each
@@ -113,64 +107,73 @@ def merge_daily(spark: SparkSession, initial: DataFrame, arrivals: DataFrame, wo
 def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: str,
                        key: str = "comment_id", version: str = "update_ts",
                        ts_col: str = "received_ts") -> None:
-    """Append each day's term-statistic changes under ``work/log``.
-
-    ``doc_terms(batch)`` turns rows ``(key, version, ...)`` into ``(key,
-    term)`` occurrences (non-stop terms, one row per occurrence). Per day,
-    a row changes the state only when its key is new or its version is newer
-    than the stored one; such a document's rows are logged as ``kind`` =
-    ``version`` (the new version), ``tf`` (its new term counts) and ``df``
-    (+1 per new term, -1 per term of the replaced version).
+    """Write the term-statistic changes of every pending day under ``work/log``.
+
+    ``doc_terms(rows)`` turns rows ``(key, ...)`` into ``(key, term)``
+    occurrences (non-stop terms, one row per occurrence). A row takes effect
+    when its key is new or its version is newer than the one before, and holds
+    until the day of the next such row. All pending days are worked out in one
+    pass with the day as a column. The log is partitioned by kind and day:
+    ``version`` (the new versions), ``tf`` (their term counts) and ``df`` (+1
+    for each new term, -1 for each term of a replaced version).
+
+    Days after the last one recorded as applied are written again, whole, after
+    a stop; rows of such days are never read before that.
     """
     log = f"{work}/log"
     done = last_applied_day(spark, work)
     staged, days = stage_by_day(spark, docs, f"{work}/arrivals", ts_col)
-    for day in days:
-        if done is not None and day <= done:
-            continue
-        batch = latest_versions(staged.where(F.col("_day") == F.lit(day)).drop("_day"),
-                                key, version)
-        state = _read(spark, log)
-        if state is not None:
-            stored = (state.where(F.col("kind") == "version")
-                      .groupBy(key).agg(F.max("version").alias("_old")))
-            changed = (batch.join(stored, key, "left")
-                       .where(F.col("_old").isNull() | (F.col(version) > F.col("_old"))))
-        else:
-            changed = batch.withColumn("_old", F.lit(None).cast("timestamp"))
-        changed = changed.persist()
-        new_tf = (doc_terms(changed).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
-                  .persist())
-        versions = changed.select(key, F.col(version).alias("version"), "_old")
-        rows = [versions.select(F.lit("version").alias("kind"), key, "version",
-                                F.lit(None).cast("string").alias("term"),
-                                F.lit(None).cast("long").alias("n"))]
-        rows.append(new_tf.join(versions, key).select(
-            F.lit("tf").alias("kind"), key, "version", "term", F.col("tf").alias("n")))
-        rows.append(new_tf.groupBy("term").agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("df").alias("kind"), F.lit(None).cast("long").alias(key),
-            F.lit(None).cast("timestamp").alias("version"), "term", "n"))
-        if state is not None:
-            old_tf = (state.where(F.col("kind") == "tf")
-                      .join(versions.where(F.col("_old").isNotNull())
-                            .select(key, F.col("_old").alias("version")), [key, "version"]))
-            rows.append(old_tf.groupBy("term").agg((-F.count(F.lit(1))).alias("n")).select(
-                F.lit("df").alias("kind"), F.lit(None).cast("long").alias(key),
-                F.lit(None).cast("timestamp").alias("version"), "term", "n"))
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        out.hint("rebalance").write.mode("overwrite").parquet(f"{log}/day={day.isoformat()}")
-        changed.unpersist()
-        new_tf.unpersist()
-        _mark_applied(spark, work, day)
+    pending = [day for day in days if done is None or day > done]
+    if not pending:
+        return
+    daily = latest_versions(
+        staged.where(F.col("_day") >= F.lit(pending[0])).withColumn("_key", F.struct(key, "_day")),
+        "_key", version)
+    if done is None:
+        daily = daily.withColumn("_old", F.lit(None).cast("timestamp"))
+    else:
+        applied = spark.read.parquet(log).where(F.col("day") <= F.lit(done))
+        known = applied.where("kind = 'version'").groupBy(key).agg(F.max("version").alias("_old"))
+        daily = daily.join(known, key, "left")
+    by_day = Window.partitionBy(key).orderBy("_day")
+    before = F.greatest("_old", F.max(version).over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    changed = (daily.withColumn("_before", before)
+               .where(F.col("_before").isNull() | (F.col(version) > F.col("_before")))
+               .withColumn("_until", F.lead("_day").over(by_day)))
+    doc = F.struct(F.col(key).alias("key"), F.col(version).alias("version"),
+                   F.col("_day").alias("day"), F.col("_until").alias("until"))
+    tf = (doc_terms(changed.withColumn(key, doc)).groupBy(key, "term")
+          .agg(F.count(F.lit(1)).alias("n")).select(F.col(key).alias("_doc"), "term", "n").persist())
+    key_type = docs.schema[key].dataType
+    none = {"key": F.lit(None).cast(key_type), "version": F.lit(None).cast("timestamp")}
+    changes = tf.select("term", F.explode(F.array(
+        F.struct(F.col("_doc.day").alias("day"), F.lit(1).alias("n")),
+        F.struct(F.col("_doc.until").alias("day"), F.lit(-1).alias("n")))).alias("_c")).select("term", "_c.*")
+    if done is not None:
+        replaced = (changed.where(F.col("_before") == F.col("_old"))
+                    .groupBy(key, F.col("_old").alias("version")).agg(F.min("_day").alias("_on")))
+        changes = changes.union(applied.where("kind = 'tf'").join(replaced, [key, "version"])
+                                .select("term", F.col("_on"), F.lit(-1)))
+    rows = (
+        changed.select(F.lit("version").alias("kind"), F.col("_day").alias("day"), key,
+                       F.col(version).alias("version"), F.lit(None).cast("string").alias("term"),
+                       F.lit(None).cast("long").alias("n"))
+        .union(tf.select(F.lit("tf"), "_doc.day", "_doc.key", "_doc.version", "term", "n"))
+        .union(changes.where("day is not null").groupBy("day", "term").agg(F.sum("n").alias("n"))
+               .select(F.lit("df"), "day", none["key"], none["version"], "term", "n")))
+    rows.hint("rebalance", "kind", "day").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "day").parquet(log)
+    tf.unpersist()
+    spark.createDataFrame([(day,) for day in pending], "day date").write.mode("append").parquet(
+        f"{work}/progress")
 
 
 def current_term_stats(spark: SparkSession, work: str, key: str = "comment_id"
                        ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(tf, df, n_docs)`` from the log: term counts of each document's newest
     version, summed document-frequency changes and the number of documents."""
-    log = spark.read.parquet(f"{work}/log")
+    log = spark.read.parquet(f"{work}/log").where(
+        F.col("day") <= F.lit(last_applied_day(spark, work)))
     newest = (log.where(F.col("kind") == "version")
               .groupBy(key).agg(F.max("version").alias("version")))
     tf = (log.where(F.col("kind") == "tf").join(newest, [key, "version"])

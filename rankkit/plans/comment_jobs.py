@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankkit.functions.text import terms
 from rankkit.operators import daily_merge
 from rankkit.operators.comments import latest_versions
 from rankkit.operators.duplicates import exact_duplicates
@@ -66,16 +67,25 @@ def comment_document_frequency(spark: SparkSession, base: str) -> DataFrame:
     return document_frequency(comment_term_frequency(spark, base), "comment_id")
 
 
-def comment_index(spark: SparkSession, base: str, integer_ratio: bool = False) -> DataFrame:
+def comment_index(spark: SparkSession, base: str, integer_ratio: bool = False,
+                  word: str | None = None) -> DataFrame:
     """``(doc_id, term, tf, df, weight)`` for current comments.
 
     ``n_docs`` counts every current comment, empty and stop-word-only ones
-    included.
+    included. With ``word`` only its terms are counted and weighted. The whole
+    index stores its term counts first, so that the document frequencies come
+    from them and not from tokenizing every comment again.
     """
     current = current_comments(spark, base).select("comment_id", "comment_body")
-    toks = remove_stopwords(tokenize(current, "comment_id", "comment_body"),
-                            stop_words(spark, base))
+    toks = tokenize(current, "comment_id", "comment_body")
+    if word is not None:
+        toks = toks.where(F.array_contains(terms(F.lit(word)), F.col("term")))
+    toks = remove_stopwords(toks, stop_words(spark, base))
     tf = term_frequency(toks, "comment_id").withColumnRenamed("comment_id", "doc_id")
+    if word is None:
+        counts = run_dir(spark, "term_counts")
+        tf.write.parquet(counts)
+        tf = spark.read.parquet(counts)
     return tfidf(tf, document_frequency(tf), scalar_count(current),
                  integer_ratio=integer_ratio)
 
@@ -143,7 +153,7 @@ def search_from_stored_index(spark: SparkSession, base: str) -> DataFrame:
 
 def search_word(spark: SparkSession, base: str, word: str = SEARCH_WORD) -> DataFrame:
     """``(position, comment_id, score)``: the ten comments weighting ``word`` most."""
-    index = comment_index(spark, base).withColumnRenamed("doc_id", "comment_id")
+    index = comment_index(spark, base, word=word).withColumnRenamed("doc_id", "comment_id")
     one = spark.createDataFrame([(word,)], "word string")
     return _search_word(index, one, stop_words(spark, base), doc_col="comment_id")
 

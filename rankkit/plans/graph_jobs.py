@@ -137,11 +137,11 @@ def finish_pagerank_job(spark: SparkSession, base: str, state_dir: str,
     res = run_pagerank(spark, base, state_dir, stop_after=stop_after)
     if not res.finished:
         return None
+    # The result marks the job as finished, so the lines are written before it.
     out = _job_result(spark, base, res)
+    write_lines(adjacency_lines(out), f"{state_dir}/lines")
     out.write.mode("overwrite").parquet(result_path)
-    stored = spark.read.parquet(result_path)
-    write_lines(adjacency_lines(stored), f"{state_dir}/lines")
-    return stored
+    return spark.read.parquet(result_path)
 
 
 def pagerank_job(spark: SparkSession, base: str) -> DataFrame:

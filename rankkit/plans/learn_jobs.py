@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rankkit.operators import learn
 from rankkit.operators.ranking import top_k_per_group
 from rankkit.operators.tfidf import document_frequency, tfidf
-from rankkit.operators.tokens import remove_stopwords
 from rankkit.plans.comment_jobs import current_comments, stop_words
 from rankkit.session import run_dir, use_utc
 
@@ -34,11 +33,13 @@ def comment_topic_clusters(spark: SparkSession, base: str, k: int = TOPICS) -> D
     the five most characteristic non-stop terms of that topic (TF-IDF with
     topics as documents)."""
     docs = learn.text_features(current_comments(spark, base), "comment_body") \
-        .select("comment_id", "terms", "log_len")
+        .select("comment_id", "terms", "log_len") \
+        .withColumn("_stop", stop_words(spark, base).agg(F.collect_set("term")).scalar()) \
+        .withColumn("terms", F.filter("terms", lambda t: ~F.array_contains("_stop", t))) \
+        .drop("_stop")
     model = learn.topic_model(k).fit(docs)
     assigned = model.transform(docs).select("comment_id", "topic", "terms")
-    toks = remove_stopwords(assigned.select("topic", F.explode("terms").alias("term")),
-                            stop_words(spark, base))
+    toks = assigned.select("topic", F.explode("terms").alias("term"))
     tf = toks.groupBy("topic", "term").agg(F.count(F.lit(1)).alias("tf"))
     weights = tfidf(tf, document_frequency(tf, "topic"),
                     assigned.select("topic").distinct().agg(F.count(F.lit(1))).scalar(),

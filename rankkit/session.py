@@ -8,6 +8,7 @@ it from the session and never invents a machine-local one there.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -49,7 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
     if root is None:
-        if not sc.master.startswith("local"):
+        if not re.match(r"local(\[|$)", sc.master):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) "
                 "before running stateful rankkit jobs")

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankkit.functions.text import strip_controls
 
 
+#: A decimal number, with or without an exponent.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _finite_decimal(field: Column) -> Column:
+    """The number a field states; null for other text, ``NaN`` and infinities."""
+    value = F.when(field.rlike(_DECIMAL), field.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def parse_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(page_id, rank, links)`` per non-blank line.
 
@@ -25,7 +35,7 @@ def parse_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
               .select("_line",
                       F.size("_f").alias("_n"),
                       F.get("_f", 0).try_cast("bigint").alias("page_id"),
-                      F.get("_f", 1).try_cast("double").alias("rank"),
+                      _finite_decimal(F.get("_f", 1)).alias("rank"),
                       F.transform(F.slice("_f", 3, F.size("_f")),
                                   lambda x: x.try_cast("bigint")).alias("links")))
     bad = ((F.col("_n") < 2) | F.col("page_id").isNull() | F.col("rank").isNull()

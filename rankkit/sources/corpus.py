@@ -20,8 +20,9 @@ def _fields(line_col: str) -> Column:
 
 
 def accepted(line_col: str = "line") -> Column:
-    """True for a line the corpus parser accepts."""
-    return F.size(_fields(line_col)) >= 2
+    """True for a line the corpus parser accepts, false for any other, null
+    ones included."""
+    return F.coalesce(F.size(_fields(line_col)) >= 2, F.lit(False))
 
 
 def parse_corpus(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from rankkit.functions.text import strip_controls
 from rankkit.operators.search import query_terms, search_sentences
 from rankkit.operators.tfidf import document_frequency, term_frequency, tfidf, vector_lines
 from rankkit.operators.tokens import remove_stopwords, tokenize
@@ -97,3 +98,14 @@ def test_export_lines_read_back(spark):
     lines = df.select(corpus_line("comment_id", "comment_body").alias("line"))
     back = {r.doc_id: r.text for r in parse_corpus(lines).collect()}
     assert back == {"10": "a b c", "12": "x"}
+
+
+def test_edges_keep_characters_before_a_final_line_separator(spark):
+    got = spark.createDataFrame([("a \u0085",), (" b\r\n",)], "s string").select(strip_controls("s").alias("s"))
+    assert [r.s for r in got.collect()] == ["a \u0085", "b"]
+
+
+def test_null_lines_are_rejected(spark):
+    lines = spark.createDataFrame([("1\ttext",), (None,), ("no tab",)], "line string")
+    assert corpus_size(lines).first() == (1, 2)
+    assert rejected_lines(lines).count() == 2

@@ -66,6 +66,29 @@ def test_incremental_term_stats_equal_rebuild(spark, tmp_path):
     assert as_set(got.select(*rounded)) == as_set(want.select(*rounded))
 
 
+def test_term_stats_of_a_middle_day_and_resume(spark, tmp_path):
+    df = rows(spark)
+    days = [r[0] for r in df.select(F.to_date("received_ts")).distinct().orderBy(F.to_date("received_ts")).collect()]
+    middle = days[len(days) // 2]
+
+    def doc_terms(batch):
+        return tokenize(batch, "comment_id", "comment_body").select("comment_id", "term")
+
+    def counts(source):
+        tf = term_frequency(doc_terms(latest_versions(source)), "comment_id")
+        return as_set(document_frequency(tf, "comment_id"))
+
+    work = str(tmp_path / "stats")
+    early = df.where(F.to_date("received_ts") <= F.lit(middle))
+    daily_merge.apply_term_batches(spark, early, doc_terms, work)
+    assert as_set(daily_merge.current_term_stats(spark, work)[1]) == counts(early)
+    # The later days arrive: a new run over a fresh copy of the stored state.
+    df.withColumn("_day", F.to_date("received_ts")).write.mode("overwrite").partitionBy("_day") \
+        .parquet(f"{work}/arrivals")
+    daily_merge.apply_term_batches(spark, df, doc_terms, work)
+    assert as_set(daily_merge.current_term_stats(spark, work)[1]) == counts(df)
+
+
 def test_global_rank_is_gap_free_and_ordered(spark):
     data = [(f"t{i}", (i * 7919) % 13) for i in range(500)]
     df = spark.createDataFrame(data, "term string, cf long")

@@ -121,3 +121,9 @@ def test_profile_counts(spark):
     assert row == {"n_lines": 5, "n_pages": 6, "n_links": 6, "n_dangling": 3,
                    "n_no_inlinks": 2, "n_repeated_links": 1, "n_self_links": 1,
                    "n_target_only": 1, "n_multi_line": 0}
+
+
+@pytest.mark.parametrize("line", ["5 NaN 2", "5 Infinity", "5 1d 2", "5 1e999"])
+def test_ranks_must_be_finite_decimals(spark, line):
+    with pytest.raises(Exception, match="malformed adjacency line"):
+        parse_adjacency(spark.createDataFrame([(line,)], "line string")).collect()
