@@ -42,3 +42,16 @@ def dictionary_words(dictionary: DataFrame, column: str = "word") -> DataFrame:
             .where(F.col("word") != "")
             .distinct()
             .select("word", F.char_length("word").cast("int").alias("length")))
+
+
+#: Stop words for callers without a list of their own.
+DEFAULT_STOP_WORDS = (
+    "a", "an", "and", "are", "as", "at", "be", "but", "by", "for", "if", "in", "into", "is", "it",
+    "no", "not", "of", "on", "or", "such", "that", "the", "their", "then", "there", "these", "they",
+    "this", "to", "was", "will", "with",
+)
+
+
+def default_stop_list(spark: SparkSession) -> DataFrame:
+    """:data:`DEFAULT_STOP_WORDS` as a clean ``(term)`` set."""
+    return spark.createDataFrame([(word,) for word in DEFAULT_STOP_WORDS], "term string")

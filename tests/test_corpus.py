@@ -9,6 +9,7 @@ from rankkit.functions.text import strip_controls
 from rankkit.operators.search import query_terms, search_sentences
 from rankkit.operators.tfidf import document_frequency, term_frequency, tfidf, vector_lines
 from rankkit.operators.tokens import remove_stopwords, tokenize
+from rankkit.plans.corpus_index import corpus_index
 from rankkit.sources.corpus import corpus_line, corpus_size, parse_corpus, rejected_lines
 
 LINES = [
@@ -109,3 +110,12 @@ def test_null_lines_are_rejected(spark):
     lines = spark.createDataFrame([("1\ttext",), (None,), ("no tab",)], "line string")
     assert corpus_size(lines).first() == (1, 2)
     assert rejected_lines(lines).count() == 2
+
+
+def test_corpus_index_uses_the_default_stop_list(spark, tmp_path):
+    lines = ["1\tThe cat had it", "1\tcat", "2\tfrom THE dog", "bad"]
+    spark.createDataFrame([(x,) for x in lines], "line string").write.parquet(str(tmp_path / "corpus_lines.parquet"))
+    got = {(r.doc_id, r.term): (r.tf, r.df, round(r.weight, 6)) for r in corpus_index(spark, str(tmp_path)).collect()}
+    ln3 = round(math.log(3), 6)
+    assert got == {("1", "cat"): (2, 1, round(2 * math.log(3), 6)), ("1", "had"): (1, 1, ln3),
+                   ("2", "from"): (1, 1, ln3), ("2", "dog"): (1, 1, ln3)}
