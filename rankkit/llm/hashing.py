@@ -81,6 +81,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(sums))[starts])
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting (faster here than np.unique)."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``size`` words; of the whole
     sequence when it is shorter; none without words."""
@@ -90,4 +96,4 @@ def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
     h = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         h = h * _STEP + words[i:len(words) - size + 1 + i]
-    return np.unique(mix(h))
+    return sorted_distinct(mix(h))

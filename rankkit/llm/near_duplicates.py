@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankkit.llm.components import connected_components
-from rankkit.llm.hashing import mix, shingles, word_hashes
+from rankkit.llm.hashing import mix, shingles, sorted_distinct, word_hashes
 from rankkit.llm.tables import ROW, row_key, stored, utf8
 from rankkit.operators.broadcast import broadcast_if_small
 
 #: Low bits of a signature: which segmentation of which size band it is from.
 _TAGS = np.uint64(7)
+#: Members up to which the sets of a bucket are compared as they are.
+_FEW = 5
 #: Set ids that a task remembers, to index copies of one set once.
 _SEEN = 1_000_000
 
@@ -75,7 +77,7 @@ def signatures(sets: np.ndarray, percent: int = 75) -> np.ndarray:
     below = 2 ** band - 1
     if size * percent <= below * 100:
         out += _band_signatures(sets, band - 1, (size + below) * (100 - percent) // (100 + percent))
-    return np.unique(np.concatenate(out))
+    return sorted_distinct(np.concatenate(out))
 
 
 def set_id(sets: np.ndarray) -> int:
@@ -137,7 +139,8 @@ def _verified(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_signatures(docs: DataFrame, sizes: DataFrame, text_col: str, percent: int) -> DataFrame:
-    """Signatures that different sets share, less each set's most crowded ones."""
+    """Buckets of sets that share a signature, less each set's most crowded
+    ones, and how many ``members`` each bucket has."""
     bucket = Window.partitionBy("sig")
     rows = (docs.select(text_col).mapInArrow(_index(percent), "sig long, node long")
             .withColumns({"_low": F.min("node").over(bucket), "_high": F.max("node").over(bucket)})
@@ -148,41 +151,81 @@ def _shared_signatures(docs: DataFrame, sizes: DataFrame, text_col: str, percent
     band = own_band - (own_band % 2 != F.floor(tag / 3)).cast("int")
     spares = F.element_at(F.array(*(F.lit(spare(b)) for b in range(40))), (band + 1).cast("int"))
     crowded = Window.partitionBy("node", tag).orderBy(F.desc("_crowd"), "sig")
-    return (rows.join(sizes, "node")
-            .withColumns({"_rank": F.row_number().over(crowded),
-                          "weight": F.sum("_crowd").over(Window.partitionBy("node"))})
-            .where(F.col("_rank") > spares).select("sig", "node", "n_shingles", "weight"))
+    kept = (rows.join(sizes, "node").withColumn("_rank", F.row_number().over(crowded))
+            .where(F.col("_rank") > spares))
+    return (kept.withColumns({"members": F.count("*").over(bucket),
+                              "_same": F.bit_xor(F.xxhash64("node")).over(bucket)})
+            # Buckets with the same few members are one.
+            .withColumn("sig", F.when(F.col("members") <= _FEW, F.col("_same")).otherwise(F.col("sig")))
+            .where("members > 1").select("sig", "node", "n_shingles", "members").distinct())
+
+
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 64):
+            nodes, packed = (column[start:start + 64] for column in batch.columns)
+            sets = [np.frombuffer(data, np.int64) for data in packed.to_pylist()]
+            sizes = np.array([len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(sets)), pa.array(np.repeat(nodes.to_numpy(), sizes)),
+                 pa.array(np.repeat(sizes, sizes))], ["sig", "node", "n_shingles"])
+
+
+def _divided(sets: DataFrame, percent: int) -> DataFrame:
+    """Index sets by single shingles, rarest first, as far as needed.
+
+    Linked sets have their rarest common shingle among the rows of both. All
+    they share comes at or after it, which bounds the size of a partner
+    (``most``): a set with many shingles of its own fits few or none.
+    """
+    rows = sets.mapInArrow(_single_shingles, "sig long, node long, n_shingles long")
+    crowd = rows.groupBy("sig").agg(F.count("*").alias("_crowd")).where("_crowd > 1")
+    commonest = Window.partitionBy("node").orderBy(F.desc("_crowd"), F.desc("sig"))
+    return (rows.join(crowd, "sig")
+            .withColumns({"_left": F.row_number().over(commonest),
+                          "weight": F.sum("_crowd").over(Window.partitionBy("node")) / F.col("n_shingles")})
+            .where(F.col("_left") * 100 >= F.col("n_shingles") * percent)
+            .withColumn("most", F.floor(F.col("_left") * (100 + percent) / percent) - F.col("n_shingles"))
+            .select("sig", "node", "n_shingles", "most", "weight"))
+
+
+def _open(rows: DataFrame) -> DataFrame:
+    """Rows that may still link sets of different components. Of two sets that
+    fit each other, one at least may have a partner of its own size."""
+    bucket = Window.partitionBy("sig")
+    smallest = F.min(F.when(F.col("most") >= F.col("n_shingles"), F.col("n_shingles"))).over(bucket)
+    return (rows.withColumn("_smallest", smallest).where("most >= _smallest").drop("_smallest")
+            .withColumns({"_low": F.min("root").over(bucket), "_high": F.max("root").over(bucket)})
+            .where("_low <> _high").drop("_low", "_high"))
 
 
 def _links(spark: SparkSession, rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components (node, root) of the sets that share signatures.
+    """Components (node, root) of the sets that meet in a bucket (``sig``).
 
     The sets that share most with others lead: the original of a group of near
     copies shares more with each copy than the copies share among themselves.
     """
     links, roots, leaders = None, None, 1
     order = Window.partitionBy("sig").orderBy(F.desc("weight"), "node")
-    columns = ["sig", "node", "n_shingles", "weight"]
+    columns = ["sig", "node", "n_shingles", "most", "weight"]
+    rows = stored(spark, _open(rows.withColumn("root", F.col("node"))), "open-buckets")
     while True:
         # Leaders are compared with the rest of their bucket, then leave it.
         ranked = rows.withColumn("_n", F.row_number().over(order))
         lead = ranked.where(F.col("_n") <= leaders)
         pairs = (lead.alias("l").join(ranked.alias("r"), "sig")
                  .where("l._n < r._n and l.root <> r.root")
-                 .where(F.least("l.n_shingles", "r.n_shingles") * 100
-                        >= F.greatest("l.n_shingles", "r.n_shingles") * percent)
+                 .where("l.n_shingles <= r.most and r.n_shingles <= l.most")
                  .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
                  .distinct())
         found = stored(spark, _verified(sets, pairs, percent), "similar-sets")
         links = found if links is None else links.union(found)
-        roots = connected_components(spark, links)
-        rows = (ranked.where(F.col("_n") > leaders).select(*columns)
-                .join(roots.select("node", F.col("root").alias("_new")), "node", "left")
-                .select(*columns, F.coalesce("_new", "node").alias("root"))
-                .withColumns({"_low": F.min("root").over(Window.partitionBy("sig")),
-                              "_high": F.max("root").over(Window.partitionBy("sig"))})
-                .where("_low <> _high").select(*columns, "root"))
-        rows = stored(spark, rows, "open-buckets")
+        if roots is None or not found.isEmpty():
+            roots = connected_components(spark, links)
+        rows = stored(spark, _open(
+            ranked.where(F.col("_n") > leaders).select(*columns)
+            .join(roots.select("node", F.col("root").alias("_new")), "node", "left")
+            .select(*columns, F.coalesce("_new", "node").alias("root"))), "open-buckets")
         if rows.isEmpty():
             return roots
         leaders *= 4
@@ -200,9 +243,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text_col: str = "text"
     copies costs no more than its first. A null id is never a component's
     smallest unless all are null. Every link counts: none is capped or sampled.
 
-    Sets that share a signature are first compared with one leader each, which
-    settles groups of near copies in linear time; only sets of different
-    components are then compared with more leaders, until none are left.
+    Few sets that share a segment are compared as they are. Where many do, the
+    segments of these sets are divided down to single shingles, the rarest of
+    which tell sets apart that share only a passage. Sets are first compared with
+    one leader of each bucket, which settles groups of near copies in linear
+    time; only sets of different components then meet more leaders, until none
+    are left.
     """
     describe = F.arrow_udf(_describe, "struct<node long, n_shingles long>")
     sets = stored(spark, docs.select(F.col(id_col).alias("_id"), *row_key(id_col, text_col),
@@ -219,7 +265,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text_col: str = "text"
                       .join(broadcast_if_small(wanted), ROW).dropDuplicates(["node"])
                       .select("node", F.arrow_udf(_packed_sets, "binary")("_text").alias("_set")),
                       "compared-sets")
-    roots = _links(spark, rows.withColumn("root", F.col("node")), compared, percent)
+    few = rows.where(F.col("members") <= _FEW).select(
+        "sig", "node", "n_shingles", F.floor(F.col("n_shingles") * 100 / percent).alias("most"),
+        F.lit(0.0).alias("weight"))
+    crowded = rows.where(F.col("members") > _FEW).select("node").distinct()
+    divided = _divided(compared.join(crowded, "node", "left_semi"), percent)
+    roots = _links(spark, few.union(divided), compared, percent)
     # A linked component takes its smallest document id, whatever its root.
     member = nodes.select("node", "_least").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
