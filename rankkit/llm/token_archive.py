@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rankkit.llm.pretokens import Remembered, pieces
+from rankkit.llm.pretokens import PretokenEncoder
 
 #: Token ids per block, except that a document is never split.
 BLOCK_TOKENS = 1_000_000
@@ -112,21 +112,22 @@ def read_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, firs
 
 
 class _Encoder:
-    """Encodes pieces of text with the tokenizers library, as id bytes."""
+    """Encodes pre-tokens with the tokenizers library, as id bytes."""
 
     def __init__(self, vocabulary_file: str):
         self.tokenizer = Tokenizer.from_file(vocabulary_file)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.newline = self._ids("\n")
-        self.remembered = Remembered(self.encode)
+        self.pretokens = PretokenEncoder(self.encode, [
+            token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _ID)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """One call per few hundred pieces: a line break ends a pre-token, so
-        pieces without one are joined by it and told apart by its id."""
+        """One call per few hundred: a line break ends a pre-token, so those
+        without white space at an end are joined by it and told apart by its id."""
         out = [b""] * len(texts)
         plain = [i for i, t in enumerate(texts) if t and not t[t[0] == " ":][:1].isspace() and "\n" not in t
                  and t != " " and not t[-1].isspace()]
@@ -165,7 +166,7 @@ def write_archive(docs: DataFrame, path: str, vocabulary_file: str, end_id: int,
               " rules binary, lengths binary, symbols binary")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = encoder(vocabulary_file).remembered, np.array([end_id], _ID).tobytes()
+        known, end = encoder(vocabulary_file).pretokens, np.array([end_id], _ID).tobytes()
         part, block, start = TaskContext.get().partitionId(), 0, 0
         ids, data = [], []
 
@@ -187,17 +188,14 @@ def write_archive(docs: DataFrame, path: str, vocabulary_file: str, end_id: int,
                 ("part", pa.int32()), ("block", pa.int32()), ("start", pa.int64()),
                 ("doc_ids", pa.list_(batch.schema.field(0).type)), ("doc_tokens", pa.list_(pa.int32())),
                 ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                texts = [pieces(text or "") for text in some.column(1).to_pylist()]
-                known.learn(texts)
-                for key, text in zip(some.column(0).to_pylist(), texts):
-                    ids.append(key)
-                    data.append(b"".join(map(known.__getitem__, text)) + end)
-                    size += len(data[-1]) // 4
-                    if size >= BLOCK_TOKENS:
-                        yield finished()
-                        size = 0
+            encodings = known.encodings(batch.column(1).to_pylist())
+            for key, found in zip(batch.column(0).to_pylist(), encodings):
+                ids.append(key)
+                data.append(b"".join(found) + end)
+                size += len(data[-1]) // 4
+                if size >= BLOCK_TOKENS:
+                    yield finished()
+                    size = 0
         if ids:
             yield finished()
 

@@ -4,7 +4,6 @@ building the tokens themselves."""
 from __future__ import annotations
 
 import json
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankkit.llm.pretokens import PRETOKEN, Remembered, pieces
+from rankkit.llm.pretokens import PretokenEncoder
 
 _NONE = np.iinfo(np.int64).max
 
@@ -41,11 +40,8 @@ class MergeTable:
         self.rank = np.argsort(keys, kind="stable")
         self.key = np.append(keys[self.rank], _NONE)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
-        added = sorted((t["content"] for t in spec.get("added_tokens", [])), key=len, reverse=True)
-        if any(re.search(r"\s", t) for t in added):
-            raise ValueError("added tokens with white space are not supported")
-        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
-        self.remembered = Remembered(self.count_pieces)
+        self.added = {t["content"] for t in spec.get("added_tokens", [])}
+        self.pretokens = PretokenEncoder(self.count_pretokens, self.added)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each symbol pair, the largest integer where no rule joins it."""
@@ -80,20 +76,10 @@ class MergeTable:
             symbols, word = symbols[keep], word[keep]
         return total
 
-    def count_pieces(self, texts: list[str]) -> list[int]:
-        """Tokens of each text; an added token's string counts as that token."""
-        words, owner = [], []
-        total = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            parts = self.added.split(text)
-            total[i] = len(parts) - 1
-            for part in parts:
-                found = PRETOKEN.findall(part)
-                words += found
-                owner += [i] * len(found)
-        counts = self.count([w.encode() for w in words])
-        total += np.bincount(np.array(owner, np.int64), counts, len(texts)).astype(np.int64)
-        return total.tolist()
+    def count_pretokens(self, words: list[str]) -> list[int]:
+        """Tokens of each pre-token; an added token's string is one."""
+        counts = self.count([word.encode() for word in words])
+        return [1 if word in self.added else n for word, n in zip(words, counts.tolist())]
 
 
 @lru_cache(maxsize=4)
@@ -110,13 +96,8 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, text_col: str = "text",
     tokens; null texts count as empty and have no tokens.
     """
     def count(texts: pa.Array) -> pa.Array:
-        known = merge_table(vocabulary_file).remembered
-        split = [pieces(text or "") for text in texts.to_pylist()]
-        out = []
-        for i in range(0, len(split), 512):
-            known.learn(split[i:i + 512])
-            out += [sum(map(known.__getitem__, text)) for text in split[i:i + 512]]
-        return pa.array(out, pa.int64())
+        known = merge_table(vocabulary_file).pretokens
+        return pa.array(map(sum, known.encodings(texts.to_pylist())), pa.int64())
 
     return docs.withColumns({
         "n_bytes": F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long"),
