@@ -171,7 +171,8 @@ def iterate(spark: SparkSession, edges: DataFrame, start: DataFrame, state_dir:
     has_heavy = heavy_ids.limit(1).count() > 0
     n_part = int(spark.conf.get("spark.sql.shuffle.partitions"))
     light = (shares.join(F.broadcast(heavy_ids), "src", "left_anti") if has_heavy else shares)
-    light = light.repartition(n_part, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    # Sorted once here, the edges need no sort in any round's merge join.
+    light = light.repartition(n_part, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
     heavy = None
     if has_heavy:
         heavy = shares.join(F.broadcast(heavy_ids), "src", "left_semi") \

@@ -1,14 +1,17 @@
 """Stored term statistics and search indexes.
 
 Each stored table is its own Parquet folder, so scoring and searching can
-start from earlier output instead of re-tokenizing a corpus. Writes replace
-a folder whole.
+start from earlier output instead of re-tokenizing a corpus. Writes of term
+statistics replace a folder whole; a search index keeps its earlier versions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _path(base: str, name: str) -> str:
@@ -50,20 +53,29 @@ def read_term_stats(spark: SparkSession, base: str, *names: str) -> list[DataFra
 
 
 def write_index(index: DataFrame, size: DataFrame, base: str) -> None:
-    """Store a search index and its corpus size side by side, replacing both.
+    """Store a search index and its corpus size as the current version.
+
+    Both go to a new version folder. Only then is the version listed, so
+    readers keep the previous index, whole, until the new one is complete.
 
     The index is range-partitioned and sorted on ``(term, doc_id)``: files
     are read in parallel, a very common term's postings are spread over
     several ranges, and Parquet row-group statistics on ``term`` let a
     single-term lookup skip most of the index.
     """
+    version = uuid.uuid4().hex
     n = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = index.repartitionByRange(n, "term", "doc_id").sortWithinPartitions("term", "doc_id")
-    write_table(ordered, base, "index")
-    write_table(size, base, "corpus_size")
+    write_table(ordered, base, f"{version}/index")
+    write_table(size, base, f"{version}/corpus_size")
+    (index.sparkSession.range(1)
+     .select(F.lit(version).alias("version"), F.current_timestamp().alias("completed"))
+     .write.mode("append").parquet(_path(base, "versions")))
 
 
 def read_index(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Load a stored index and its corpus size; fails clearly when absent."""
-    return (read_table(spark, base, "index", "search index"),
-            read_table(spark, base, "corpus_size", "search index corpus size"))
+    """Load the newest complete index and its corpus size; fails clearly when absent."""
+    versions = read_table(spark, base, "versions", "search index")
+    version = versions.agg(F.max_by("version", "completed")).first()[0]
+    return (read_table(spark, base, f"{version}/index", "search index"),
+            read_table(spark, base, f"{version}/corpus_size", "search index corpus size"))
