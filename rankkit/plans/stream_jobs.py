@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankkit.plans.comment_jobs import stop_words
-from rankkit.session import run_dir, use_utc
+from rankkit.session import configure, run_dir
 from rankkit.streaming import comment_stream as cs
 
 
 def _source(spark: SparkSession, base: str) -> str:
-    use_utc(spark)
+    configure(spark)
     return f"{base.rstrip('/')}/comments.parquet"
 
 

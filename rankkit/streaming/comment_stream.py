@@ -40,14 +40,12 @@ def stream_source_path(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}" if name else path
 
 
-def comment_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                   ) -> DataFrame:
-    """The comment table at ``path`` (file or folder) as a stream."""
+def comment_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The comment table at ``path`` (file or folder) as a stream. A backlog is
+    read in batches of ``max_files_per_trigger`` files."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(stream_source_path(path)))
 
 
 def _run(writer, checkpoint: str) -> None:
