@@ -4,6 +4,10 @@ Numbers, names and units are replaced by typed placeholders, which leaves the
 template of a text. Windows of template words are joined by hash, and a match
 counts only if the details were swapped consistently: wherever the question
 says one thing, the document says one thing.
+
+A capital letter shows a name only inside a sentence, and a lower-cased copy
+shows none. So every text has several forms, which differ in the words that
+count as names, and is compared in each.
 """
 
 from __future__ import annotations
@@ -15,75 +19,107 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankkit.llm.hashing import mix, word_hashes
+from rankkit.llm.hashing import mix, word_hashes, word_spans
 from rankkit.llm.tables import ROW, row_key
 
 UNITS = ("mm|cm|m|km|inches|inch|feet|foot|yards|yard|miles|mile|mg|g|kg|ounces|ounce|pounds|pound|tons|ton"
          "|ml|l|liters|liter|litres|litre|gallons|gallon|seconds|second|minutes|minute|hours|hour"
          "|days|day|weeks|week|months|month|years|year|dollars|dollar|euros|euro|cents|cent|percent|%")
-#: A number, a unit after a number, or a capitalized word inside a sentence.
-_SLOT = re.compile(r"(?P<number>\d+(?:[.,:/]\d+)*)(?:\x20?(?P<unit>" + UNITS + r")(?![^\W_]))?"
-                   r"|(?<=[a-z,;]\x20)(?P<name>[A-Z][a-z]+)")
+#: A number, and a unit after it.
+_AMOUNT = re.compile(r"(?P<number>\d+(?:[.,:/]\d+)*)(?:\x20?(?P<unit>" + UNITS + r")(?![^\W_]))?")
+_QUOTES = re.compile(b"\xe2\x80[\x98-\x9f]")
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 # Control characters keep placeholders apart from words.
-_MARKS = {"number": b" \x01 ", "unit": b" \x02 ", "name": b" \x03 "}
-_MARK_HASHES = np.concatenate([word_hashes(mark)[0] for mark in _MARKS.values()])
+_MARKS = {"number": b" \x01 ", "unit": b" \x02 "}
+_AMOUNT_HASHES = np.concatenate([word_hashes(mark)[0] for mark in _MARKS.values()])
+_NAME_HASH = word_hashes(b"\x03")[0][0]
 #: Hashes of benchmark windows reach every task as a table of this many bits,
 #: 2 MB whatever the size of the benchmark.
 FILTER_BITS = 24
 SALTS = 16
 
 
-def template(text: str) -> tuple[np.ndarray, list[str]]:
-    """Hashes of the template's words, and what its placeholders stand for."""
-    slots: list[str] = []
-    parts, end = [], 0
-    for m in _SLOT.finditer(text):
-        parts.append(text[end:m.start()].encode().translate(_PUNCTUATION))
-        for kind, value in m.groupdict().items():
-            if value:
-                parts.append(_MARKS[kind])
-                slots.append(value.lower())
-        end = m.end()
-    parts.append(text[end:].encode().translate(_PUNCTUATION))
-    return word_hashes(b"".join(parts))[0], slots
-
-
-def windows(words: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` template words. Runs that are mostly
+def _names(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the words at ``starts`` are capitalized inside a sentence, and
+    which are capitalized anywhere."""
+    around = np.frombuffer(b"\n\n\n" + data + b"\n\n", np.uint8)
+    third, second, before, first, then = (around[starts + i] for i in range(5))
+    capital = (first >= 65) & (first <= 90) & ((then >= 97) & (then <= 122) | (then >= 128))
+    # Accented capitals of two bytes.
+    capital |= (first == 0xC3) & (then < 0x9F)
+    lower = (second >= 97) & (second <= 122) | (second == ord(",")) | (second == ord(";"))
+    after_unit = (second == 32) & (third == 2)
+    return capital & (before == 32) & (lower | after_unit), capital
+
+
+class Template:
+    """The words of a text with placeholders for its numbers and units, and its
+    ``forms``: hashes of the words, and which of them are placeholders. Names are
+    the words capitalized inside a sentence, all capitalized words, or none."""
+
+    def __init__(self, text: str):
+        self._amounts: list[str] = []
+        text = text.replace("\x01", " ").replace("\x02", " ")
+        parts, end = [], 0
+        for m in _AMOUNT.finditer(text):
+            parts.append(text[end:m.start()].encode())
+            for kind, value in m.groupdict().items():
+                if value:
+                    parts.append(_MARKS[kind])
+                    self._amounts.append(value.lower())
+            end = m.end()
+        parts.append(text[end:].encode())
+        data = _QUOTES.sub(b"   ", b"".join(parts))
+        self._data = data.translate(_PUNCTUATION)
+        words = word_hashes(self._data)[0]
+        self._starts, self._ends = word_spans(self._data)
+        self._is_amount = np.isin(words, _AMOUNT_HASHES)
+        self._before = np.cumsum(self._is_amount) - self._is_amount
+        inside, capital = _names(data, self._starts)
+        self.forms = [(np.where(names, _NAME_HASH, words), names | self._is_amount)
+                      for names in (inside, capital, np.zeros(len(words), bool))]
+
+    def details(self, form: int, start: int, stop: int) -> list[str]:
+        """What the placeholders among these words of a form stand for."""
+        return [self._amounts[self._before[i]] if self._is_amount[i]
+                else self._data[self._starts[i]:self._ends[i]].decode().lower()
+                for i in (start + np.flatnonzero(self.forms[form][1][start:stop])).tolist()]
+
+
+def windows(words: np.ndarray, marked: np.ndarray, size: int, form: int) -> np.ndarray:
+    """Hash of every run of ``size`` words of a form. Runs that are mostly
     placeholders say little and are 0."""
     n = len(words) - size + 1
     if n < 1:
         return np.zeros(0, np.uint64)
-    h = np.zeros(n, np.uint64)
+    h = np.full(n, form, np.uint64)
     for i in range(size):
         h = h * np.uint64(0xD6E8FEB86659FD93) + words[i:n + i]
-    marks = np.cumsum(np.concatenate([[0], np.isin(words, _MARK_HASHES)]))
+    marks = np.cumsum(np.concatenate([[0], marked]))
     return np.where(marks[size:] - marks[:-size] > size // 2, np.uint64(0), mix(h))
 
 
-_WINDOWS = "array<struct<hash long, at int, slots array<string>>>"
+_WINDOWS = "array<struct<hash long, form int, at int, slots array<string>>>"
 
 
 def _template_windows(size: int, packed: np.ndarray | None):
-    kind = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.string()))]))
+    kind = pa.list_(pa.struct([("hash", pa.int64()), ("form", pa.int32()), ("at", pa.int32()),
+                               ("slots", pa.list_(pa.string()))]))
 
     def find(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
-            words, slots = template(text or "")
-            hashes = windows(words, size)
-            wanted = hashes != 0
-            if packed is not None:
-                place = hashes >> np.uint64(64 - FILTER_BITS)
-                wanted &= (packed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            at = np.flatnonzero(wanted)
-            if not len(at):
-                out.append([])
-                continue
-            before = np.cumsum(np.concatenate([[0], np.isin(words, _MARK_HASHES)]))
-            out.append([{"hash": h, "at": i, "slots": slots[before[i]:before[i + size]]}
-                        for h, i in zip(hashes[at].view(np.int64).tolist(), at.tolist())])
+            template, found = Template(text or ""), []
+            for form, (words, marked) in enumerate(template.forms):
+                hashes = windows(words, marked, size, form)
+                wanted = hashes != 0
+                if packed is not None:
+                    place = hashes >> np.uint64(64 - FILTER_BITS)
+                    wanted &= (packed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                at = np.flatnonzero(wanted)
+                found += [{"hash": h, "form": form, "at": i, "slots": template.details(form, i, i + size)}
+                          for h, i in zip(hashes[at].view(np.int64).tolist(), at.tolist())]
+            out.append(found)
         return pa.array(out, kind)
 
     return F.arrow_udf(find, _WINDOWS)
@@ -96,14 +132,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", id
 
     An item is found if at least ``min_percent`` of its windows of ``window``
     template words occur in the document, in the item's order and with its
-    details swapped consistently. Items and texts with fewer words, null or
+    details swapped consistently, in one form of both at least. Items and texts with fewer words, null or
     empty ones among them, are never found. A repeated document row gives one
     row. Benchmark rows with the same id count as one item; rows without an id
     are left out.
     """
     items = (benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("_item"), F.explode(
         _template_windows(window, None)(text_col)).alias("_w"))
-        .select("_item", "_w.hash", F.col("_w.at").alias("_at"), F.col("_w.slots").alias("_theirs")))
+        .select("_item", "_w.hash", "_w.form", F.col("_w.at").alias("_at"), F.col("_w.slots").alias("_theirs")))
     # Bounded by the number of filter bits.
     places = items.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("p")).distinct()
     bits = np.zeros(1 << FILTER_BITS, bool)
@@ -115,17 +151,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", id
              .withColumn("_salt", F.pmod("_row_a", F.lit(SALTS)).cast("int")))
     salted = items.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Windows at one distance from the item's belong to one occurrence.
-    occurrences = (found.join(salted, ["hash", "_salt"])
-                   .groupBy("_id", *ROW, "_item", (F.col("at") - F.col("_at")).alias("_shift"))
+    occurrences = (found.join(salted, ["hash", "form", "_salt"])
+                   .groupBy("_id", *ROW, "_item", "form", (F.col("at") - F.col("_at")).alias("_shift"))
                    .agg(F.collect_set("_at").alias("_found"), F.array_distinct(F.flatten(F.collect_set(
                        F.arrays_zip(F.col("_theirs").alias("theirs"), F.col("slots").alias("ours")))))
                        .alias("_swaps"))
                    .where(F.size("_swaps") == F.size(F.array_distinct(F.col("_swaps.theirs")))))
-    total = items.groupBy("_item").agg(F.count_distinct("_at").alias("_all"))
-    return (occurrences.groupBy("_id", *ROW, "_item")
+    total = items.groupBy("_item", "form").agg(F.count_distinct("_at").alias("_all"))
+    return (occurrences.groupBy("_id", *ROW, "_item", "form")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("_found")))).alias("_n"))
-            .join(total, "_item")
-            .withColumn("percent", F.floor(100 * F.col("_n") / F.col("_all")).cast("int"))
+            .join(total, ["_item", "form"])
+            .groupBy("_id", *ROW, "_item")
+            .agg(F.max(F.floor(100 * F.col("_n") / F.col("_all")).cast("int")).alias("percent"))
             .where(F.col("percent") >= min_percent)
             .select(F.col("_id").alias(id_col), *ROW, F.col("_item").alias(item_col), "percent"))
 
