@@ -38,7 +38,9 @@ def _encoder(rank_file: str):
 
 def _boundaries(chunk_chars: int):
     """Pre-token starts of a chunk in the stretch it shares with the chunk
-    before, and in the one it shares with the next, as offsets in the text."""
+    before, and in the one it shares with the next, as offsets in the text. The
+    latter leaves out starts after white space: how a run of white space splits
+    depends on what follows it, so no piece may end in one."""
     def find(chunks: pa.Array, numbers: pa.Array) -> pa.Array:
         head, tail = [], []
         for text, number in zip(chunks.to_pylist(), numbers.to_pylist()):
@@ -46,7 +48,7 @@ def _boundaries(chunk_chars: int):
             shift = number * chunk_chars
             shared = len(text) - chunk_chars
             head.append([s + shift for s in starts if s <= max(shared, 0)])
-            tail.append([s + shift for s in starts if s >= chunk_chars])
+            tail.append([s + shift for s in starts if s >= chunk_chars and not text[s - 1].isspace()])
         return pa.StructArray.from_arrays(
             [pa.array(x, pa.list_(pa.int32())) for x in (head, tail)], ["head", "tail"])
 
@@ -66,7 +68,7 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", id_col: str
     Texts over ``chunk_chars`` are cut into chunks that overlap, and the chunks
     are pre-tokenized in parallel. Splitting is memoryless: from the first
     boundary that two neighbours both find in their shared stretch they agree,
-    so the text is cut there and the pieces are encoded in parallel. Where two
+    so the text is cut at the first not after white space, and the pieces are encoded in parallel. Where two
     chunks share no boundary, the rest of the text stays one piece. A null or
     empty text has no tokens.
     """
