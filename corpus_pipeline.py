@@ -14,7 +14,7 @@ from rankkit.llm import byte_bpe, queries
 from rankkit.llm.decontamination import drop_leaks
 from rankkit.llm.line_dedup import drop_common_lines
 from rankkit.llm.near_duplicates import near_duplicates
-from rankkit.llm.tables import stored
+from rankkit.llm.tables import ROW, row_key, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,10 +29,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(spark, docs)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: that with the smallest id, or
+    any if none has one. Rows equal in id and text are one document."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *ROW))
+    kept = near_duplicates(spark, docs).groupBy("component_key").agg(first.alias("_first")).select("_first.*")
+    return (docs.select("*", *row_key("doc_id", "text")).join(kept.select(*ROW), ROW, "left_semi")
+            .dropDuplicates(ROW).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -233,7 +233,9 @@ def _links(spark: SparkSession, rows: DataFrame, sets: DataFrame, percent: int)
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, text_col: str = "text",
                     id_col: str = "doc_id", percent: int = 75) -> DataFrame:
-    """Per row of ``docs`` its id, ``n_shingles`` and ``component_id``.
+    """Per row of ``docs`` its id, ``n_shingles`` and ``component_id``; also its
+    hash key and ``component_key``, which is never null and differs between
+    components that share an id.
 
     A document's set holds its distinct five-word shingles (A-Z in lower case;
     the whole text if it has fewer words). Documents whose sets have a Jaccard
@@ -275,6 +277,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, text_col: str = "text"
     member = nodes.select("node", "_least").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     least = member.groupBy("root").agg(F.min("_least").alias("component_id"))
-    return (sets.join(member.join(least, "root").select("node", "component_id"), "node", "left")
+    return (sets.join(member.join(least, "root").select("node", "root", "component_id"), "node", "left")
             .select(F.col("_id").alias(id_col), "n_shingles",
-                    F.coalesce("component_id", "_id").alias("component_id")))
+                    F.coalesce("component_id", "_id").alias("component_id"),
+                    *ROW, F.coalesce("root", "_row_a").alias("component_key")))

@@ -41,7 +41,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate components: doc_id, n_shingles, component_id."""
-    return near_duplicates.near_duplicates(spark, _table(spark, tables, "documents"))
+    return near_duplicates.near_duplicates(spark, _table(spark, tables, "documents")) \
+        .select("doc_id", "n_shingles", "component_id")
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
