@@ -162,7 +162,8 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, text_col: str =
 
     def compare(groups: pa.Array) -> pa.Array:
         """Covered stretches of every read; of split groups also the hashes of
-        the windows that are still unmatched."""
+        all windows, as another part may hold a match. ``at`` is -1 for those
+        that are already covered."""
         rows = groups.flatten()
         values = {name: rows.field(name).to_pylist() for name in ("bytes", "settled", "start", "kinds")}
         leads, spans = (np.asarray(rows.field(name)).astype(np.int64) for name in ("lead", "span"))
@@ -177,7 +178,7 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, text_col: str =
             for i in range(low, high):
                 flags = hits[i - low, :spans[i] + 1]
                 open_windows = []
-                if values["kinds"][i] > GROUP and (values["settled"][i] or not flags.all()):
+                if values["kinds"][i] > GROUP:
                     at = np.arange(len(flags)) if values["settled"][i] else np.flatnonzero(~flags)
                     hashes = span_hashes(polynomial_sums(values["bytes"][i]), at, at + length).view(np.int64)
                     open_windows = [{"at": values["start"][i] + a, "hash": h}
