@@ -37,6 +37,7 @@ _NAME_HASH = word_hashes(b"\x03")[0][0]
 #: 2 MB whatever the size of the benchmark.
 FILTER_BITS = 24
 SALTS = 16
+_STEP = 0xD6E8FEB86659FD93
 
 
 def _names(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,9 +54,10 @@ def _names(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Template:
-    """The words of a text with placeholders for its numbers and units, and its
-    ``forms``: hashes of the words, and which of them are placeholders. Names are
-    the words capitalized inside a sentence, all capitalized words, or none."""
+    """The words of a text with placeholders for its numbers and units. Each form is
+    a row of ``words`` (hashes) and ``marked`` (which are placeholders). Names are
+    the words capitalized inside a sentence, all capitalized words, or none. The
+    last form has no placeholders at all."""
 
     def __init__(self, text: str):
         self._amounts: list[str] = []
@@ -76,49 +78,63 @@ class Template:
         self._is_amount = np.isin(words, _AMOUNT_HASHES)
         self._before = np.cumsum(self._is_amount) - self._is_amount
         inside, capital = _names(data, self._starts)
-        self.forms = [(np.where(names, _NAME_HASH, words), names | self._is_amount)
-                      for names in (inside, capital, np.zeros(len(words), bool))]
+        exact = words.copy()
+        exact[self._is_amount] = word_hashes(" ".join(self._amounts).encode())[0]
+        self.words = np.stack([np.where(inside, _NAME_HASH, words), np.where(capital, _NAME_HASH, words), words, exact])
+        none = np.zeros(len(words), bool)
+        self.marked = np.stack([inside | self._is_amount, capital | self._is_amount, self._is_amount, none])
 
     def details(self, form: int, start: int, stop: int) -> list[str]:
         """What the placeholders among these words of a form stand for."""
         return [self._amounts[self._before[i]] if self._is_amount[i]
                 else self._data[self._starts[i]:self._ends[i]].decode().lower()
-                for i in (start + np.flatnonzero(self.forms[form][1][start:stop])).tolist()]
-
-
-def windows(words: np.ndarray, marked: np.ndarray, size: int, form: int) -> np.ndarray:
-    """Hash of every run of ``size`` words of a form. Runs that are mostly
-    placeholders say little and are 0."""
-    n = len(words) - size + 1
-    if n < 1:
-        return np.zeros(0, np.uint64)
-    h = np.full(n, form, np.uint64)
-    for i in range(size):
-        h = h * np.uint64(0xD6E8FEB86659FD93) + words[i:n + i]
-    marks = np.cumsum(np.concatenate([[0], marked]))
-    return np.where(marks[size:] - marks[:-size] > size // 2, np.uint64(0), mix(h))
-
-
-_WINDOWS = "array<struct<hash long, form int, at int, slots array<string>>>"
-
-
-def _template_windows(size: int, packed: np.ndarray | None):
-    kind = pa.list_(pa.struct([("hash", pa.int64()), ("form", pa.int32()), ("at", pa.int32()),
+                for i in (start + np.flatnonzero(self.marked[form, start:stop])).tolist()]
+
+
+def windows(words: np.ndarray, marked: np.ndarray, size: int, least: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, one row per form. Runs that have
+    placeholders and fewer than ``least`` other words say little and are 0."""
+    if words.shape[1] < size:
+        return np.zeros((len(words), 0), np.uint64)
+    # Doubles the runs, and adds a word where the binary size has a 1.
+    h, done = words, 1
+    for bit in f"{size:b}"[1:]:
+        h = h[:, :-done] * np.uint64(pow(_STEP, done, 2**64)) + h[:, done:]
+        done *= 2
+        if bit == "1":
+            h = h[:, :-1] * np.uint64(_STEP) + words[:, done:]
+            done += 1
+    before = np.zeros((len(words), words.shape[1] + 1), np.int32)
+    np.cumsum(marked, axis=1, out=before[:, 1:])
+    marks = before[:, size:] - before[:, :-size]
+    h = mix(h + np.arange(len(words), dtype=np.uint64)[:, None])
+    h[(marks > 0) & (marks > size - least)] = 0
+    return h
+
+
+_WINDOWS = "array<struct<hash long, form int, size int, at int, slots array<string>>>"
+
+
+def _template_windows(window: int, sizes: list[int] | None = None, packed: np.ndarray | None = None):
+    """The windows of a text that have one of the ``sizes`` and are in the filter
+    ``packed``; without them all of ``window`` words, or the whole shorter text."""
+    kind = pa.list_(pa.struct([("hash", pa.int64()), ("form", pa.int32()), ("size", pa.int32()), ("at", pa.int32()),
                                ("slots", pa.list_(pa.string()))]))
 
     def find(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
             template, found = Template(text or ""), []
-            for form, (words, marked) in enumerate(template.forms):
-                hashes = windows(words, marked, size, form)
+            n = template.words.shape[1]
+            for size in sizes or [min(window, n)] * (n > 0):
+                hashes = windows(template.words, template.marked, size, window - window // 2)
                 wanted = hashes != 0
                 if packed is not None:
                     place = hashes >> np.uint64(64 - FILTER_BITS)
                     wanted &= (packed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                at = np.flatnonzero(wanted)
-                found += [{"hash": h, "form": form, "at": i, "slots": template.details(form, i, i + size)}
-                          for h, i in zip(hashes[at].view(np.int64).tolist(), at.tolist())]
+                form, at = np.nonzero(wanted)
+                found += [{"hash": h, "form": f, "size": size, "at": i, "slots": template.details(f, i, i + size)}
+                          for h, f, i in zip(hashes[form, at].view(np.int64).tolist(), form.tolist(), at.tolist())]
             out.append(found)
         return pa.array(out, kind)
 
@@ -132,26 +148,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", id
 
     An item is found if at least ``min_percent`` of its windows of ``window``
     template words occur in the document, in the item's order and with its
-    details swapped consistently, in one form of both at least. Items and texts with fewer words, null or
-    empty ones among them, are never found. A repeated document row gives one
+    details swapped consistently, in one form of both at least. An item of fewer
+    words has one window, all of it, so a very short one is found in every
+    document that says the same. Items without words are never found. A repeated document row gives one
     row. Benchmark rows with the same id count as one item; rows without an id
     are left out.
     """
     items = (benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("_item"), F.explode(
-        _template_windows(window, None)(text_col)).alias("_w"))
-        .select("_item", "_w.hash", "_w.form", F.col("_w.at").alias("_at"), F.col("_w.slots").alias("_theirs")))
+        _template_windows(window)(text_col)).alias("_w"))
+        .select("_item", "_w.hash", "_w.form", "_w.size", F.col("_w.at").alias("_at"), F.col("_w.slots").alias("_theirs")))
     # Bounded by the number of filter bits.
-    places = items.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("p")).distinct()
+    places = items.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("p"),
+                          "size").distinct().toArrow()
+    sizes = places["size"].unique().to_pylist()
     bits = np.zeros(1 << FILTER_BITS, bool)
-    bits[places.toArrow()["p"].to_numpy()] = True
+    bits[places["p"].to_numpy()] = True
     packed = np.packbits(bits, bitorder="little")
     found = (docs.select(F.col(id_col).alias("_id"), *row_key(id_col, text_col),
-                         F.explode(_template_windows(window, packed)(text_col)).alias("_w"))
+                         F.explode(_template_windows(window, sizes, packed)(text_col)).alias("_w"))
              .select("_id", *ROW, "_w.*")
              .withColumn("_salt", F.pmod("_row_a", F.lit(SALTS)).cast("int")))
     salted = items.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Windows at one distance from the item's belong to one occurrence.
-    occurrences = (found.join(salted, ["hash", "form", "_salt"])
+    occurrences = (found.join(salted, ["hash", "form", "size", "_salt"])
                    .groupBy("_id", *ROW, "_item", "form", (F.col("at") - F.col("_at")).alias("_shift"))
                    .agg(F.collect_set("_at").alias("_found"), F.array_distinct(F.flatten(F.collect_set(
                        F.arrays_zip(F.col("_theirs").alias("theirs"), F.col("slots").alias("ours")))))
