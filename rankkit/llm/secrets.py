@@ -21,10 +21,11 @@ FORMS = {
 KINDS = (*FORMS, "random")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 #: Strings that look random but are public: digests of the usual lengths,
-#: UUIDs, plain numbers, and paths or words joined by hyphens or slashes.
-_PUBLIC = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}"
-                     r"|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-                     r"|[0-9_+=/-]+|[A-Za-z]*(?:[/_=+-]+[A-Za-z]*)*)", re.I)
+#: UUIDs, plain numbers, and paths or words joined by hyphens or slashes. Words
+#: are in lower case, in upper case or capitalized; other letters may be a key.
+_PUBLIC = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}"
+                     r"|[0-9a-f]{128}|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+                     r"|[0-9_+=/-]+|(?:[/_=+-]|(?:[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z]))*")
 
 
 def find_secrets(text: str, chars_per_token, max_ratio: float) -> Iterator[tuple[int, int, str]]:
