@@ -35,18 +35,16 @@ BLOCK_TOKENS = 1_000_000
 _ID = np.dtype("<u4")
 
 
-def compress(ids: np.ndarray, first_symbol: int, rounds: int = 6, least: int = 24,
+def compress(ids: np.ndarray, first_symbol: int, least: int = 24,
              rules_per_round: int = 4096) -> tuple[np.ndarray, np.ndarray]:
     """The grammar of ``ids``: its rules (pairs of symbols) and what remains.
 
     Every round replaces the most frequent pairs that occur ``least`` times or
-    more, from left to right, until a round shortens the sequence by under 2 %.
+    more, from left to right, until no pair does.
     """
     rules = [np.zeros((0, 2), _ID)]
     symbols, new = ids.astype(np.uint64), first_symbol
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         ordered = np.sort(pairs)
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -71,8 +69,6 @@ def compress(ids: np.ndarray, first_symbol: int, rounds: int = 6, least: int = 2
         rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(_ID))
         new += len(chosen)
         symbols = symbols[keep]
-        if len(where) < 0.02 * len(keep):
-            break
     return np.concatenate(rules), symbols.astype(_ID)
 
 
