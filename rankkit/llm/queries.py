@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankkit.llm import (byte_bpe, decontamination, line_dedup, near_duplicates, secrets, substring_dedup,
-                         token_archive, token_counts, toxicity, vector_dedup)
+from rankkit.llm import (byte_bpe, decontamination, html_text, line_dedup, near_duplicates, periodic_runs,
+                         secrets, substring_dedup, token_archive, token_counts, toxicity, vector_dedup,
+                         whitening)
 from rankkit.session import run_dir
 
 
@@ -118,3 +121,56 @@ def repeated_string_removal(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     return substring_dedup.drop_repeated_strings(spark, docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str, components: int = 8) -> DataFrame:
+    """Whitened components of every usable embedding: vec_id, component, n,
+    deviation, whitened, explained, identity_error.
+
+    Entries become whole numbers, in steps of 1/1024 and all positive, so that sums
+    do not depend on the order of adding. ``deviation`` is the squared distance
+    from the mean, times the squared number of vectors; null if over 63 bits.
+    """
+    vectors = _table(spark, tables, "embeddings").where(whitening.usable("embedding")).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024).cast("double") + 100_000)
+        .alias("embedding"))
+    model = whitening.fit(vectors, components=components)
+
+    def deviation(rows: pa.Array) -> pa.Array:
+        if not len(rows):
+            return pa.array([], pa.int64())
+        apart = model.n * whitening.matrix(rows) - model.total
+        exact = np.abs(apart).max(axis=1) < 2 ** 53
+        exact &= (apart ** 2).sum(axis=1) < 2 ** 63 * (1 - 1e-9)
+        squares = np.where(exact[:, None], apart, 0).astype(np.int64) ** 2
+        return pa.array(squares.sum(axis=1), mask=~exact)
+
+    return (whitening.whiten(vectors, model)
+            .withColumn("deviation", F.arrow_udf(deviation, "long")("embedding"))
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("_i", "whitened"))
+            .select("vec_id", (F.col("_i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                    "deviation", "whitened",
+                    F.get(F.lit(model.explained.tolist()).cast("array<double>"), "_i").alias("explained"),
+                    F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page: page_id, url, text, n_chars."""
+    pages = _table(spark, tables, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Passages that repeat themselves: doc_id, n_runs, the longest run (start,
+    length, period, and its exponent in thousandths), a digest of all runs and one of
+    the text that is left when each is cut to one period."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("_top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_top.start")).alias("start"),
+        F.col("_top.length").alias("length"), (-F.col("_top.period")).alias("period"),
+        F.expr("1000 * _top.length div -_top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
