@@ -38,7 +38,7 @@ def article_tfidf(spark: SparkSession, base: str) -> DataFrame:
 RANK_DECIMALS = 9
 
 
-def _top_terms(weights: DataFrame, group: str, k: int) -> DataFrame:
+def best_terms(weights: DataFrame, group: str, k: int) -> DataFrame:
     order = [F.round("weight", RANK_DECIMALS).desc(), F.col("term")]
     best = top_k_per_group(weights, [group], order, k)
     return best.select(group, F.col("rank").cast("int"), "term", "weight")
@@ -46,7 +46,7 @@ def _top_terms(weights: DataFrame, group: str, k: int) -> DataFrame:
 
 def top_terms_per_article(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """``(article_id, rank, term, weight)``: the most characteristic terms."""
-    return _top_terms(article_tfidf(spark, base), "article_id", k)
+    return best_terms(article_tfidf(spark, base), "article_id", k)
 
 
 def top_terms_per_section(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -55,7 +55,7 @@ def top_terms_per_section(spark: SparkSession, base: str, k: int = 10) -> DataFr
     docs = (current_comments(spark, base).select("comment_id", "article_id", "comment_body")
             .join(arts, "article_id").where(F.col("section").isNotNull())
             .select("comment_id", "section", "comment_body"))
-    return _top_terms(_grouped_tfidf(docs, "section", stop_words(spark, base)), "section", k)
+    return best_terms(_grouped_tfidf(docs, "section", stop_words(spark, base)), "section", k)
 
 
 def article_report(spark: SparkSession, base: str) -> DataFrame:
