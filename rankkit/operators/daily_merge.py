@@ -8,51 +8,45 @@ Two stored tables are kept current, one day of ``received_ts`` at a time:
 * *term statistics* for TF-IDF search, where a re-versioned document's old
   terms are retracted and its new terms added (:func:`apply_term_batches`).
 
-The current-rows table is partitioned by a hash bucket of the key. A day's
-merge reads only the buckets the batch touches, stages the merged rows and
-then overwrites just those partitions, so untouched buckets are never
-rewritten. Term statistics are kept as a log with one folder per kind of row
-and day; the current state is the newest version of each document in the log.
-
-After each day a marker row records it as applied; a restart resumes after
-the last marked day. Re-applying a day whose marker is missing is safe:
-merging the same batch twice changes nothing.
+The current-rows table is kept in parts by key (:mod:`rankkit.sources.parts`); a
+day's merge reads and writes only the parts that the batch touches. Term
+statistics are kept as a log with one folder per kind of row and day; the
+current state is the newest version of each document in the log.
+
+Each day is recorded as applied once it is complete, and every call goes on after
+the last recorded day. A day should therefore have ended before it is applied:
+rows that arrive later with an applied day are not looked at.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankkit.operators.comments import latest_versions
-
-DEFAULT_BUCKETS = 64
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from rankkit.sources.parts import PART_KEYS, PartedTable, read_if_stored
 
 
-def stage_by_day(spark: SparkSession, rows: DataFrame, path: str,
-                 ts_col: str = "received_ts") -> tuple[DataFrame, list]:
-    """Write ``rows`` once, partitioned by UTC day of ``ts_col``, so each
-    day's batch is read by partition pruning instead of a full scan.
-    Returns the staged table (column ``_day``) and its days in order."""
-    if _read(spark, path) is None:
-        rows.withColumn("_day", F.to_date(ts_col)).hint("rebalance", "_day") \
-            .write.mode("overwrite").partitionBy("_day").parquet(path)
-    staged = spark.read.parquet(path)
-    days = [r["_day"] for r in staged.select("_day").distinct().orderBy("_day").collect()]
-    return staged, days
+def stage_by_day(spark: SparkSession, rows: DataFrame, path: str, ts_col: str = "received_ts",
+                 after=None) -> tuple[DataFrame | None, list]:
+    """Copy the rows of all days after ``after``, partitioned by UTC day of ``ts_col``,
+    so that each day's batch is read by partition pruning instead of a full scan.
+    Returns the staged rows (column ``_day``) and their days in order."""
+    new = F.lit(True) if after is None else F.col("_day") > F.lit(after)
+    rows.withColumn("_day", F.to_date(ts_col)).where(new).hint("rebalance", "_day") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(path)
+    staged = read_if_stored(spark, path)
+    if staged is None:
+        return None, []
+    staged = staged.where(new)
+    return staged, [r["_day"] for r in staged.select("_day").distinct().orderBy("_day").collect()]
 
 
 def last_applied_day(spark: SparkSession, work: str):
     """The last day recorded as applied under ``work``, or None."""
-    progress = _read(spark, f"{work}/progress")
+    progress = read_if_stored(spark, f"{work}/progress")
     if progress is None:
         return None
     return progress.agg(F.max("day")).first()[0]
@@ -65,48 +59,37 @@ def _mark_applied(spark: SparkSession, work: str, day) -> None:
 
 # --- current rows --------------------------------------------------------------------
 
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def merge_daily(spark: SparkSession, initial: DataFrame, arrivals: DataFrame, work: str,
                 key: str = "comment_id", version: str = "update_ts",
-                ts_col: str = "received_ts", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keep ``work/target`` current: start from ``initial`` (already one row
-    per key), then merge ``arrivals`` one day of ``ts_col`` at a time.
+                ts_col: str = "received_ts", part_keys: int = PART_KEYS) -> DataFrame:
+    """Keep the table under ``work`` current: start from ``initial`` (already one
+    row per key), then merge ``arrivals`` one day of ``ts_col`` at a time.
 
-    Returns the stored target. Calling again with the same ``work`` resumes
-    after the last applied day.
+    Returns the stored table. Calling again with the same ``work`` merges the days
+    after the last merged one.
     """
-    target = f"{work}/target"
-    columns = initial.columns
-    if _read(spark, target) is None:
-        initial.withColumn("_bucket", _bucket(key, buckets)).hint("rebalance", "_bucket") \
-            .write.mode("overwrite").partitionBy("_bucket").parquet(target)
-    done = last_applied_day(spark, work)
-    staged, days = stage_by_day(spark, arrivals, f"{work}/arrivals", ts_col)
+    target = PartedTable(spark, f"{work}/target", key, part_keys)
+    if not target.state()[0]:
+        target.write(initial, None)
+    staged, days = stage_by_day(spark, arrivals, f"{work}/arrivals", ts_col, target.state()[1])
     for day in days:
-        if done is not None and day <= done:
-            continue
-        today = staged.where(F.col("_day") == F.lit(day)).drop("_day")
-        batch = (latest_versions(today, key, version)
-                 .withColumn("_bucket", _bucket(key, buckets)))
-        touched = batch.select("_bucket").distinct()
-        current = spark.read.parquet(target).join(F.broadcast(touched), "_bucket", "left_semi")
-        merged = latest_versions(current.unionByName(batch), key, version)
-        staging = f"{work}/staging/day={day.isoformat()}"
-        merged.hint("rebalance", "_bucket").write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).hint("rebalance", "_bucket").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target)
-        _mark_applied(spark, work, day)
-    return spark.read.parquet(target).select(*columns)
+        merge_rows(target, staged.where(F.col("_day") == F.lit(day)).drop("_day"), version, day)
+    current = target.read()
+    return initial.limit(0) if current is None else current.select(*initial.columns)
+
+
+def merge_rows(target: PartedTable, rows: DataFrame, version: str, day) -> None:
+    """Replace or add the newest version of each key in ``rows``."""
+    current = target.read(target.parts_of(rows))
+    target.write(latest_versions(rows if current is None else current.unionByName(rows), target.key, version), day)
 
 
 # --- term statistics -----------------------------------------------------------------
 
 def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: str,
                        key: str = "comment_id", version: str = "update_ts",
-                       ts_col: str = "received_ts") -> None:
+                       ts_col: str = "received_ts",
+                       stored: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write the term-statistic changes of every pending day under ``work/log``.
 
     ``doc_terms(rows)`` turns rows ``(key, ...)`` into ``(key, term)``
@@ -119,18 +102,22 @@ def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: st
 
     Days after the last one recorded as applied are written again, whole, after
     a stop; rows of such days are never read before that.
+
+    The versions that are replaced come from the whole log, unless ``stored`` finds
+    them: given rows with the keys of the pending days, it returns the current
+    ``(key, version, terms)`` of those keys, ``terms`` being a map with the terms as keys.
     """
     log = f"{work}/log"
     done = last_applied_day(spark, work)
-    staged, days = stage_by_day(spark, docs, f"{work}/arrivals", ts_col)
-    pending = [day for day in days if done is None or day > done]
+    staged, pending = stage_by_day(spark, docs, f"{work}/arrivals", ts_col, done)
     if not pending:
         return
-    daily = latest_versions(
-        staged.where(F.col("_day") >= F.lit(pending[0])).withColumn("_key", F.struct(key, "_day")),
-        "_key", version)
+    daily = latest_versions(staged.withColumn("_key", F.struct(key, "_day")), "_key", version)
     if done is None:
         daily = daily.withColumn("_old", F.lit(None).cast("timestamp"))
+    elif stored is not None:
+        daily = daily.join(stored(staged.select(key)).select(
+            key, F.col(version).alias("_old"), F.map_keys("terms").alias("_old_terms")), key, "left")
     else:
         applied = spark.read.parquet(log).where(F.col("day") <= F.lit(done))
         known = applied.where("kind = 'version'").groupBy(key).agg(F.max("version").alias("_old"))
@@ -149,7 +136,11 @@ def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: st
     changes = tf.select("term", F.explode(F.array(
         F.struct(F.col("_doc.day").alias("day"), F.lit(1).alias("n")),
         F.struct(F.col("_doc.until").alias("day"), F.lit(-1).alias("n")))).alias("_c")).select("term", "_c.*")
-    if done is not None:
+    if done is not None and stored is not None:
+        replaced = (changed.where(F.col("_before") == F.col("_old"))
+                    .groupBy(key).agg(F.min("_day").alias("_on"), F.first("_old_terms").alias("_terms")))
+        changes = changes.union(replaced.select(F.explode("_terms"), "_on", F.lit(-1)))
+    elif done is not None:
         replaced = (changed.where(F.col("_before") == F.col("_old"))
                     .groupBy(key, F.col("_old").alias("version")).agg(F.min("_day").alias("_on")))
         changes = changes.union(applied.where("kind = 'tf'").join(replaced, [key, "version"])

@@ -21,6 +21,7 @@ from rankkit.operators.ranking import global_rank
 from rankkit.operators.search import query_terms as _query_terms
 from rankkit.operators.search import search_sentences
 from rankkit.operators.search import search_word as _search_word
+from rankkit.operators.term_snapshot import TermSnapshot
 from rankkit.operators.tfidf import (collection_frequency, doc_vectors, document_frequency,
                                      formatted_entries, scalar_count, term_frequency, tfidf)
 from rankkit.operators.tokens import remove_stopwords, term_arrays, tokenize
@@ -283,9 +284,11 @@ def comment_merge_upsert(spark: SparkSession, base: str) -> DataFrame:
     return merge_comments(spark, base, run_dir(spark, "comment_merge"))
 
 
-def update_term_stats(spark: SparkSession, base: str, work: str) -> DataFrame:
-    """Apply the comment feed day by day to term statistics stored under
-    ``work`` and return the resulting index ``(doc_id, term, tf, df, weight)``."""
+def apply_comment_days(spark: SparkSession, base: str, work: str, before: str | None = None,
+                       stored=None) -> None:
+    """Log the term statistics of all days of the comment feed that are not in ``work``
+    yet, those ``before`` an instant only if one is given. ``stored`` is that of
+    :func:`~rankkit.operators.daily_merge.apply_term_batches`."""
     use_utc(spark)
     stop = stop_words(spark, base)
 
@@ -295,7 +298,15 @@ def update_term_stats(spark: SparkSession, base: str, work: str) -> DataFrame:
 
     rows = comments(spark, base).select("comment_id", "update_ts", "received_ts",
                                         "comment_body")
-    daily_merge.apply_term_batches(spark, rows, doc_terms, work)
+    if before is not None:
+        rows = rows.where(F.col("received_ts") < F.to_timestamp(F.lit(before)))
+    daily_merge.apply_term_batches(spark, rows, doc_terms, work, stored=stored)
+
+
+def update_term_stats(spark: SparkSession, base: str, work: str) -> DataFrame:
+    """Apply the comment feed day by day to term statistics stored under
+    ``work`` and return the resulting index ``(doc_id, term, tf, df, weight)``."""
+    apply_comment_days(spark, base, work)
     tf, df, size = daily_merge.current_term_stats(spark, work)
     return tfidf(tf, df, size.select("n_docs").scalar())
 
@@ -303,3 +314,25 @@ def update_term_stats(spark: SparkSession, base: str, work: str) -> DataFrame:
 def incremental_term_stats(spark: SparkSession, base: str) -> DataFrame:
     """The comment index kept by daily incremental updates."""
     return update_term_stats(spark, base, run_dir(spark, "incremental_term_stats"))
+
+
+#: Days before this one are folded first, the later ones on top of them.
+FOLD_BEFORE = "2026-04-01 00:00:00"
+
+
+def fold_comment_days(spark: SparkSession, base: str, work: str, before: str | None = None) -> TermSnapshot:
+    """Bring the snapshot of term statistics under ``work`` up to date with the comment
+    feed. Of what is stored, only the current versions of new comments are read."""
+    snapshot = TermSnapshot(spark, work)
+    snapshot.fold()
+    apply_comment_days(spark, base, work, before, snapshot.lookup if snapshot.day else None)
+    snapshot.fold()
+    return snapshot
+
+
+def incremental_term_stats_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """``(comment_id, update_ts, terms)``: the terms of every current comment with their
+    counts, from a snapshot that daily logs were folded into."""
+    work = run_dir(spark, "term_snapshot")
+    fold_comment_days(spark, base, work, FOLD_BEFORE)
+    return fold_comment_days(spark, base, work).rows()

@@ -9,8 +9,10 @@ from rankkit.operators import daily_merge, graph, pagerank
 from rankkit.operators.comments import latest_versions
 from rankkit.operators.random_walks import walk_ranks
 from rankkit.operators.ranking import global_rank, top_k_per_group
+from rankkit.operators.term_snapshot import TermSnapshot
 from rankkit.operators.tfidf import document_frequency, term_frequency, tfidf
 from rankkit.operators.tokens import remove_stopwords, tokenize
+from rankkit.sources.parts import PartedTable
 
 SCHEMA = ("comment_id long, update_ts timestamp, received_ts timestamp, comment_body string")
 D = dt.datetime(2026, 4, 1, 8)
@@ -33,18 +35,34 @@ def as_set(df):
     return {tuple(r) for r in df.collect()}
 
 
-def test_merge_equals_latest_versions_and_resumes(spark, tmp_path):
-    df = rows(spark)
+def merged(spark, df, work, last=None, part_keys=2):
+    """The table after the days up to ``last`` have arrived."""
+    df = df if last is None else df.where(F.to_date("received_ts") <= F.lit(last))
     start = F.lit(D + 24 * H)
     initial = latest_versions(df.where(F.col("received_ts") < start))
     later = df.where(F.col("received_ts") >= start)
-    work = str(tmp_path / "merge")
-    got = daily_merge.merge_daily(spark, initial, later, work, buckets=4)
-    want = latest_versions(df)
-    assert as_set(got) == as_set(want)
-    assert daily_merge.last_applied_day(spark, work) == dt.date(2026, 4, 4)
-    again = daily_merge.merge_daily(spark, initial, later, work, buckets=4)
-    assert as_set(again) == as_set(want)
+    return as_set(daily_merge.merge_daily(spark, initial, later, work, part_keys=part_keys))
+
+
+def test_merge_follows_a_growing_feed(spark, tmp_path):
+    df, work = rows(spark), str(tmp_path / "merge")
+    early = dt.date(2026, 4, 2)
+    assert merged(spark, df, work, early) == as_set(latest_versions(df.where(F.to_date("received_ts") <= F.lit(early))))
+    assert merged(spark, df, work) == as_set(latest_versions(df))
+    assert merged(spark, df, work) == as_set(latest_versions(df))
+    target = PartedTable(spark, f"{work}/target", "comment_id", 2)
+    assert target.state() == (4, dt.date(2026, 4, 4))
+
+
+def test_a_stop_while_a_part_is_written_loses_nothing(spark, tmp_path, monkeypatch):
+    df, work = rows(spark), str(tmp_path / "merge")
+    early = dt.date(2026, 4, 2)
+    before = merged(spark, df, work, early)
+    target = PartedTable(spark, f"{work}/target", "comment_id", 2)
+    # Half of the next version is there, but it was never listed.
+    target.read([0]).withColumn("_part", F.lit(0)).write.partitionBy("_part").parquet(f"{work}/target/data/3")
+    assert as_set(target.read()) == before
+    assert merged(spark, df, work) == as_set(latest_versions(df))
 
 
 def test_incremental_term_stats_equal_rebuild(spark, tmp_path):
@@ -82,9 +100,6 @@ def test_term_stats_of_a_middle_day_and_resume(spark, tmp_path):
     early = df.where(F.to_date("received_ts") <= F.lit(middle))
     daily_merge.apply_term_batches(spark, early, doc_terms, work)
     assert as_set(daily_merge.current_term_stats(spark, work)[1]) == counts(early)
-    # The later days arrive: a new run over a fresh copy of the stored state.
-    df.withColumn("_day", F.to_date("received_ts")).write.mode("overwrite").partitionBy("_day") \
-        .parquet(f"{work}/arrivals")
     daily_merge.apply_term_batches(spark, df, doc_terms, work)
     assert as_set(daily_merge.current_term_stats(spark, work)[1]) == counts(df)
 
@@ -119,3 +134,36 @@ def test_random_walk_ranks_approach_the_fixed_point(spark, tmp_path):
     assert set(got) == set(want)
     for k in want:
         assert abs(got[k] - want[k]) <= 0.05 * want[k] + 0.01, (k, got[k], want[k])
+
+
+def test_snapshot_equals_current_comments_whenever_it_is_folded(spark, tmp_path):
+    df = rows(spark)
+
+    def doc_terms(batch):
+        return tokenize(batch, "comment_id", "comment_body").select("comment_id", "term")
+
+    def contents(snapshot):
+        return {r.comment_id: (r.update_ts, r.terms) for r in snapshot.rows().collect()}
+
+    want = {1: (D + 30 * H, {"red": 1, "dog": 2}), 2: (D, {"blue": 1, "sky": 1}), 3: (D + 70 * H, {"green": 1}),
+            4: (D + 50 * H, {})}
+    work = str(tmp_path / "daily")
+    snapshot = TermSnapshot(spark, work, part_keys=2)
+    assert contents(snapshot) == {}
+    for day in range(1, 5):
+        arrived = df.where(F.to_date("received_ts") <= F.lit(dt.date(2026, 4, day)))
+        daily_merge.apply_term_batches(spark, arrived, doc_terms, work, stored=snapshot.lookup if day > 1 else None)
+        snapshot.fold()
+        snapshot.fold()
+    assert contents(snapshot) == want and snapshot.day == dt.date(2026, 4, 4)
+    frequency, n_docs = snapshot.totals()
+    counts = {"red": 1, "dog": 1, "blue": 1, "sky": 1, "green": 1}
+    assert as_set(frequency) == set(counts.items()) and n_docs == 4
+
+    work = str(tmp_path / "at-once")
+    daily_merge.apply_term_batches(spark, df, doc_terms, work)
+    snapshot = TermSnapshot(spark, work)
+    snapshot.fold(dt.date(2026, 4, 2))
+    assert snapshot.rows().count() == 3
+    snapshot.fold()
+    assert contents(snapshot) == want and as_set(snapshot.totals()[0]) == set(counts.items())
