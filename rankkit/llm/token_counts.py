@@ -4,7 +4,8 @@ building the tokens themselves."""
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from rankkit.llm.pretokens import PretokenEncoder
 
+#: Bytes from which on a pre-token is counted on its own.
+LONG_WORD = 1000
+
 _NONE = np.iinfo(np.int64).max
 
 
@@ -49,9 +53,50 @@ class MergeTable:
         at = np.searchsorted(self.key, keys)
         return np.where(self.key[at] == keys, np.append(self.rank, 0)[at], _NONE)
 
+    @cached_property
+    def rules(self) -> dict[int, int]:
+        """Rank of each symbol pair that is joined, by ``left * size + right``."""
+        return dict(zip(self.key[:-1].tolist(), self.rank.tolist()))
+
+    def count_long(self, word: bytes) -> int:
+        """Tokens of one very long pre-token. It would take a round for every merge
+        rule in it, so its pairs wait in a queue instead, the lowest rank first."""
+        symbols = self.of_byte[np.frombuffer(word, np.uint8)]
+        rank = self.ranks(symbols[:-1], symbols[1:])
+        at = np.flatnonzero(rank != _NONE)
+        queue = ((rank[at] << 32) | at).tolist()
+        heapify(queue)
+        symbols, rules, size = symbols.tolist(), self.rules, self.size
+        end, left = len(symbols), len(symbols)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        while queue:
+            entry = heappop(queue)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
+            j = after[i]
+            # Either symbol may have been merged since the pair was queued.
+            if symbols[i] < 0 or j == end or rules.get(symbols[i] * size + symbols[j]) != rank:
+                continue
+            symbols[i], symbols[j] = int(self.merged[rank]), -1
+            after[i], left = after[j], left - 1
+            if after[i] != end:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b != end and (new := rules.get(symbols[a] * size + symbols[b])) is not None:
+                    heappush(queue, (new << 32) | a)
+        return left
+
     def count(self, words: list[bytes]) -> np.ndarray:
         """Tokens of each pre-token. All sequences lie in one ragged array; each
         round merges, in every sequence at once, its pair of lowest rank."""
+        long = [i for i, word in enumerate(words) if len(word) > LONG_WORD]
+        if long:
+            words = words.copy()
+            counts = [self.count_long(words[i]) for i in long]
+            for i in long:
+                words[i] = b""
+            total = self.count(words)
+            total[long] = counts
+            return total
         lengths = np.array([len(w) for w in words], np.int64)
         total = np.zeros(len(words), np.int64)
         word = np.repeat(np.arange(len(words)), lengths)

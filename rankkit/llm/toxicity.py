@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankkit.llm.hashing import word_hashes
-from rankkit.llm.tables import utf8
+from rankkit.llm.tables import stored, utf8
 
 #: Identity terms by kind; a term is swapped for the next one in its row.
 IDENTITY_TERMS = (
@@ -35,6 +35,8 @@ _SWAP = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in
 _TERM = re.compile(r"(?<![^\s.,;:!?\"'()-])(?:" + "|".join(_SWAP) + r")(?![^\s.,;:!?\"'()-])", re.I)
 
 BITS = 20
+#: Labelled rows that a feature must occur in to get a weight.
+MIN_ROWS = 3
 #: Bytes of a word that make its second feature, for inflected forms.
 STEM = 5
 
@@ -92,41 +94,52 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
+def _sums(into: np.ndarray, values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size`` the sum of ``values[at]`` where ``into`` is that
+    number. Worked out piece by piece, as the whole would need much memory."""
+    total, piece = np.zeros(size), 1 << 18
+    for i in range(0, len(into), piece):
+        total += np.bincount(into[i:i + piece], values[at[i:i + piece]], size)
+    return total
+
+
 class _Rows:
     """Ragged feature lists as one flat array."""
 
-    def __init__(self, lists: pa.Array):
-        self.n = len(lists)
+    def __init__(self, lists: pa.Array, width: int):
+        self.n, self.width = len(lists), width
         self.row = np.repeat(np.arange(self.n, dtype=np.int32), np.asarray(pc.list_value_length(lists)))
         self.feature = np.asarray(lists.flatten())
 
     def logits(self, weight: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, weight[self.feature], self.n)
+        return _sums(self.row, weight, self.feature, self.n)
 
     def gradient(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.feature, errors[self.row], 1 << BITS)
+        return _sums(self.feature, errors, self.row, self.width)
 
     def only(self, keep: np.ndarray) -> None:
         kept = keep[self.feature]
         self.row, self.feature = self.row[kept], self.feature[kept]
 
 
-def fit_weights(own: pa.Array, swapped: pa.Array, toxic: np.ndarray,
+def fit_weights(own: pa.Array, swapped: pa.Array, toxic: np.ndarray, width: int,
                 sparsity: float = 0.06, fairness: float = 1.0,
                 steps: int = 60) -> tuple[np.ndarray, float]:
     """Logistic regression by adaptive gradient steps: first with an L1 penalty
     of ``sparsity / sqrt(rows)`` that picks the features, then on those alone to
     undo its shrinking. Both add ``fairness`` times the mean squared score
-    change under the swap. ``swapped`` is null where nothing was swapped."""
+    change under the swap. ``swapped`` is null where nothing was swapped. Features
+    are numbered below ``width``."""
     pairs = pc.is_valid(swapped)
-    rows, before, after = _Rows(own), _Rows(own.filter(pairs)), _Rows(swapped.filter(pairs))
-    usable = np.bincount(rows.feature, minlength=1 << BITS) >= 3
-    weight, n = np.zeros(1 << BITS), max(1, rows.n)
+    rows, before, after = (_Rows(lists, width) for lists in (own, own.filter(pairs), swapped.filter(pairs)))
+    usable = np.ones(width, bool)
+    weight, n = np.zeros(width), max(1, rows.n)
     bias = float(np.log((toxic.sum() + 1) / (n - toxic.sum() + 1)))
     for shrink in (sparsity / n ** 0.5, 0.0):
-        for part in (rows, before, after):
-            part.only(usable)
-        scale, bias_scale = np.full(1 << BITS, 1e-8), 1e-8
+        if not usable.all():
+            for part in (rows, before, after):
+                part.only(usable)
+        scale, bias_scale = np.full(width, 1e-8), 1e-8
         for _ in range(steps):
             error = (_sigmoid(rows.logits(weight) + bias) - toxic) / n
             slope = rows.gradient(error) + (0 if shrink else 1e-5) * weight
@@ -148,19 +161,32 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Fit a model on the texts that ``labels`` (id, 0 or 1) marks.
 
     At most ``max_rows`` labelled rows are used, those with the lowest hash of
-    their id; this bounds what reaches the driver. Rows without an id or label
+    their id. Only features found in :data:`MIN_ROWS` of them or more count; the others
+    are dropped before the rows reach the driver. Rows without an id or label
     are left out, and an id labelled twice takes the higher label. Without any
     labelled text every score is 0.5.
     """
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .groupBy(id_col).agg(F.max(label_col).cast("double").alias("_toxic"))
               .orderBy(F.xxhash64(id_col), id_col).limit(max_rows))
-    rows = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
-            .select("_toxic", F.arrow_udf(
-                training_features, "struct<own array<int>, swapped array<int>>")(text_col).alias("_f"))
-            .select("_toxic", "_f.own", "_f.swapped").toArrow().combine_chunks())
-    own, swapped = (rows[c].combine_chunks() if len(rows) else pa.array([], pa.list_(pa.int32()))
-                    for c in ("own", "swapped"))
-    weight, bias = fit_weights(own, swapped, rows["_toxic"].to_numpy())
+    rows = stored(docs.sparkSession, docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
+                  .select("_toxic", F.arrow_udf(
+                      training_features, "struct<own array<int>, swapped array<int>>")(text_col).alias("_f"))
+                  .select("_toxic", "_f.own", "_f.swapped"), "toxicity-features")
+    common = np.sort(rows.select(F.explode("own").alias("f")).groupBy("f").count()
+                     .where(F.col("count") >= MIN_ROWS).select("f").toArrow()["f"].to_numpy())
+
+    def renumber(lists: pa.Array) -> pa.Array:
+        number = np.full(1 << BITS, -1, np.int32)
+        number[common] = np.arange(len(common))
+        kept = (number[x.values.to_numpy()] if x.is_valid else None for x in lists)
+        return pa.array([None if n is None else n[n >= 0] for n in kept], pa.list_(pa.int32()))
+
+    short = F.arrow_udf(renumber, "array<int>")
+    table = rows.select("_toxic", short("own").alias("own"), short("swapped").alias("swapped")).toArrow()
+    own, swapped = (table[c].combine_chunks() for c in ("own", "swapped"))
+    toxic = table["_toxic"].to_numpy()
+    del table
+    weight, bias = fit_weights(own, swapped, toxic, len(common))
     found = np.flatnonzero(weight)
-    return ToxicityModel(found.astype(np.int32), weight[found], bias)
+    return ToxicityModel(common[found].astype(np.int32), weight[found], bias)

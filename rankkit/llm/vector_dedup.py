@@ -7,6 +7,7 @@ so only vectors that share at least two of their nearest are compared.
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -21,16 +22,26 @@ from rankkit.llm.tables import stored
 BLOCK = 2048
 
 
+def index_size(vectors: int) -> tuple[int, int]:
+    """Pivots for a table of so many vectors, and how many of the nearest describe one.
+
+    With ten times the vectors, four times the pivots keep the number of comparisons per
+    vector about level. One more of the nearest makes up for the finer division."""
+    growth = max(0, math.ceil(math.log10(vectors / 100_000)))
+    return 256 * 4 ** growth, 6 + growth
+
+
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` of the unit vectors, none close to another, so that a
     large group of near copies supplies one pivot and not most of them."""
-    pivots = sample[:1]
-    for vector in sample[1:]:
-        if len(pivots) == count:
+    pivots, found = np.zeros((min(count, len(sample)), sample.shape[1])), 0
+    for vector in sample:
+        if found == len(pivots):
             break
-        if np.max(pivots @ vector) < 0.6:
-            pivots = np.vstack([pivots, vector])
-    return pivots
+        if not found or np.max(pivots[:found] @ vector) < 0.6:
+            pivots[found] = vector
+            found += 1
+    return pivots[:found]
 
 
 def pivot_lists(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
@@ -39,7 +50,9 @@ def pivot_lists(vectors: np.ndarray, pivots: np.ndarray, nearest: int) -> np.nda
     nearest = min(nearest, len(pivots))
     if nearest < 2:
         return np.zeros((len(vectors), 1), np.int32)
-    near = np.sort(np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :nearest], axis=1)
+    near = np.concatenate([
+        np.sort(np.argsort(-(vectors[i:i + BLOCK] @ pivots.T), axis=1, kind="stable")[:, :nearest], axis=1)
+        for i in range(0, len(vectors), BLOCK)])
     return np.stack([near[:, i] * len(pivots) + near[:, j]
                      for i, j in combinations(range(nearest), 2)], axis=1).astype(np.int32)
 
@@ -95,36 +108,10 @@ def compare_block(ids: np.ndarray, part: np.ndarray, vectors: np.ndarray, lists:
             return links, root
 
 
-def near_duplicate_vectors(spark: SparkSession, table: DataFrame, vector_col: str = "embedding",
-                           id_col: str = "vec_id", threshold: float = 0.9, pivots: int = 256,
-                           nearest: int = 6, sample: int = 4000) -> DataFrame:
-    """Per row its id, ``n_links``, ``component_id`` and ``kept``.
-
-    Vectors link when their cosine, in double precision, is at least
-    ``threshold``. ``component_id`` is the smallest id reachable by links, and
-    ``kept`` marks the rows that are it. The pivots come from the ``sample``
-    vectors with the lowest id hash; every vector is indexed. Pairs that share
-    fewer than two of their ``nearest`` pivots are missed: with six, about 3 % of
-    the pairs at a cosine of 0.9, and fewer above.
-
-    Vectors that are null, empty, zero or of another length than most, or hold
-    null or non-finite components, link with nothing; neither do rows without
-    an id. Of rows with the same id, one is compared and all get its result.
-    A list that holds many vectors is compared in blocks of bounded size.
-    """
-    vector = F.col(vector_col).cast("array<double>")
-    usable = (table.where(F.col(id_col).isNotNull() & F.exists(vector, lambda x: x != 0)
-                          & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)
-                                     & (F.abs(x) < float("inf"))))
-              .select(F.col(id_col).cast("long").alias("_id"), F.col(vector_col).alias("_v"))
-              .dropDuplicates(["_id"]))
-    length = usable.groupBy(F.size("_v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    result = table.select(F.col(id_col))
-    if length is None:
-        return result.select(id_col, F.lit(0).cast("long").alias("n_links"),
-                             F.col(id_col).cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("_v") == length["n"])
-    chosen = usable.orderBy(F.xxhash64("_id"), "_id").limit(sample).select("_v").toArrow()["_v"]
+def _find_links(spark: SparkSession, usable: DataFrame, pivots: int, nearest: int, threshold: float) -> DataFrame:
+    """``(id, root, links)``: per vector and list in which it has links their number and
+    the smallest id that they lead to. ``usable`` has ``_id`` and vectors ``_v`` of one length."""
+    chosen = usable.orderBy(F.xxhash64("_id"), "_id").limit(16 * pivots).select("_v").toArrow()["_v"]
     reference = choose_pivots(_matrix(chosen.combine_chunks()), pivots)
 
     def index(vectors: pa.Array) -> pa.Array:
@@ -156,13 +143,51 @@ def near_duplicate_vectors(spark: SparkSession, table: DataFrame, vector_col: st
                .withColumn("_other", other)
                .groupBy("_list", F.least("_part", "_other").alias("_i"), F.greatest("_part", "_other").alias("_j"))
                .agg(F.collect_list(F.struct("_id", "_part", "_v", "_lists")).alias("_members")))
-    found = stored(spark, members.select(F.explode(F.arrow_udf(
+    return stored(spark, members.select(F.explode(F.arrow_udf(
         compare, "array<struct<id long, links long, root long>>")("_list", "_members")).alias("_f"))
         .groupBy("_f.id", "_f.root").agg(F.sum("_f.links").alias("links")), "vector-links")
+
+
+def near_duplicate_vectors(spark: SparkSession, table: DataFrame, vector_col: str = "embedding",
+                           id_col: str = "vec_id", threshold: float = 0.9, pivots: int | None = None,
+                           nearest: int | None = None) -> DataFrame:
+    """Per row its id, ``n_links``, ``component_id`` and ``kept``.
+
+    Vectors link when their cosine, in double precision, is at least
+    ``threshold``. ``component_id`` is the smallest id reachable by links, and
+    ``kept`` marks the rows that are it. The pivots come from the vectors with the
+    lowest id hash, 16 times as many as there are pivots; every vector is indexed. Pairs
+    that share fewer than two of their ``nearest`` pivots are missed: about 3 to 6 % of
+    the pairs at a cosine of 0.9, and fewer above. Both numbers follow the size of
+    the table (:func:`index_size`) unless they are given.
+
+    Vectors that are null, empty or zero, or hold null or non-finite components,
+    link with nothing; neither do rows without an id. Vectors of different lengths
+    do not link either, and each length is indexed on its own. Of rows with
+    the same id, one is compared and all get its result. A list that holds many
+    vectors is compared in blocks of bounded size.
+    """
+    vector = F.col(vector_col).cast("array<double>")
+    usable = (table.where(F.col(id_col).isNotNull() & F.exists(vector, lambda x: x != 0)
+                          & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)
+                                     & (F.abs(x) < float("inf"))))
+              .select(F.col(id_col).cast("long").alias("_id"), F.col(vector_col).alias("_v"))
+              .dropDuplicates(["_id"]))
+    found = None
+    for size in usable.groupBy(F.size("_v").alias("n")).count().where("count > 1").orderBy("n").collect():
+        by_size = index_size(size["count"])
+        links = _find_links(spark, usable.where(F.size("_v") == size["n"]),
+                            pivots or by_size[0], nearest or by_size[1], threshold)
+        found = links if found is None else found.unionByName(links)
+    result = table.select(F.col(id_col))
+    component = F.col(id_col).cast("long")
+    if found is None:
+        return result.select(id_col, F.lit(0).cast("long").alias("n_links"), component.alias("component_id"),
+                             F.lit(True).alias("kept"))
     roots = connected_components(spark, found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    linked = (found.groupBy("id").agg(F.sum("links").alias("n_links"))
-              .join(roots.withColumnRenamed("node", "id"), "id", "left"))
-    component = F.coalesce("root", F.col(id_col).cast("long"))
-    return (result.join(linked, F.col(id_col) == F.col("id"), "left")
+    linked = (found.groupBy(F.col("id").alias("_node")).agg(F.sum("links").alias("n_links"))
+              .join(roots.withColumnRenamed("node", "_node"), "_node", "left"))
+    component = F.coalesce("root", component)
+    return (result.join(linked, F.col(id_col) == F.col("_node"), "left")
             .select(id_col, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     component.alias("component_id"), component.eqNullSafe(F.col(id_col)).alias("kept")))
