@@ -33,6 +33,8 @@ from rankkit.llm.pretokens import PretokenEncoder
 #: Token ids per block, except that a document is never split.
 BLOCK_TOKENS = 1_000_000
 _ID = np.dtype("<u4")
+#: Pairs are counted by hash first: the top bits of their product with this number.
+_SPREAD, _SLOT_BITS = np.uint64(0x9E3779B97F4A7C15), 20
 
 
 def compress(ids: np.ndarray, first_symbol: int, least: int = 24,
@@ -46,8 +48,10 @@ def compress(ids: np.ndarray, first_symbol: int, least: int = 24,
     symbols, new = ids.astype(np.uint64), first_symbol
     while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        ordered = np.sort(pairs)
-        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        # Only pairs whose hash occurs often enough can do so themselves.
+        slot = (pairs * _SPREAD >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        ordered = np.sort(pairs[(np.bincount(slot, minlength=1 << _SLOT_BITS) >= least)[slot]])
+        first = np.flatnonzero(np.diff(ordered, prepend=ordered[:1] + np.uint64(1)))
         counts = np.diff(np.append(first, len(ordered)))
         frequent = np.flatnonzero(counts >= least)
         if len(frequent) > rules_per_round:
@@ -55,15 +59,19 @@ def compress(ids: np.ndarray, first_symbol: int, least: int = 24,
         if not len(frequent):
             break
         chosen = ordered[first[frequent]]
-        at = np.searchsorted(chosen, pairs)
+        wanted = np.zeros(1 << _SLOT_BITS, bool)
+        wanted[(chosen * _SPREAD >> np.uint64(64 - _SLOT_BITS)).view(np.int64)] = True
+        where = np.flatnonzero(wanted[slot])
+        at = np.searchsorted(chosen, pairs[where])
         at[at == len(chosen)] = 0
-        use = chosen[at] == pairs
+        same = chosen[at] == pairs[where]
+        where, at = where[same], at[same]
         # Pairs in a row overlap: take every second one.
-        run = np.arange(len(use))
-        run -= np.maximum.accumulate(np.where(use, -1, run))
-        use &= run % 2 == 1
-        where = np.flatnonzero(use)
-        symbols[where] = new + at[where].astype(np.uint64)
+        run = np.arange(len(where))
+        begins = np.diff(where, prepend=-2) != 1
+        use = (run - np.maximum.accumulate(np.where(begins, run, 0))) % 2 == 0
+        where, at = where[use], at[use]
+        symbols[where] = new + at.astype(np.uint64)
         keep = np.ones(len(symbols), bool)
         keep[where + 1] = False
         rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(_ID))
@@ -119,7 +127,7 @@ class _Encoder:
             token.content for token in self.tokenizer.get_added_tokens_decoder().values()])
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _ID)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """One call per few hundred: a line break ends a pre-token, so those
