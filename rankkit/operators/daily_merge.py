@@ -69,19 +69,23 @@ def merge_daily(spark: SparkSession, initial: DataFrame, arrivals: DataFrame, wo
     after the last merged one.
     """
     target = PartedTable(spark, f"{work}/target", key, part_keys)
-    if not target.state()[0]:
-        target.write(initial, None)
-    staged, days = stage_by_day(spark, arrivals, f"{work}/arrivals", ts_col, target.state()[1])
+    if not target.version:
+        target.write(initial, target.parts_of(initial), None)
+    staged, days = stage_by_day(spark, arrivals, f"{work}/arrivals", ts_col, target.day)
+    if days:
+        touched = {r["_day"]: r.parts for r in
+                   staged.groupBy("_day").agg(F.collect_set(target.part).alias("parts")).collect()}
     for day in days:
-        merge_rows(target, staged.where(F.col("_day") == F.lit(day)).drop("_day"), version, day)
+        merge_rows(target, staged.where(F.col("_day") == F.lit(day)).drop("_day"), touched[day], version, day)
     current = target.read()
     return initial.limit(0) if current is None else current.select(*initial.columns)
 
 
-def merge_rows(target: PartedTable, rows: DataFrame, version: str, day) -> None:
-    """Replace or add the newest version of each key in ``rows``."""
-    current = target.read(target.parts_of(rows))
-    target.write(latest_versions(rows if current is None else current.unionByName(rows), target.key, version), day)
+def merge_rows(target: PartedTable, rows: DataFrame, parts: list[int], version: str, day) -> None:
+    """Replace or add the newest version of each key in ``rows``, which lie in ``parts``."""
+    current = target.read(parts)
+    target.write(latest_versions(rows if current is None else current.unionByName(rows), target.key, version),
+                 parts, day)
 
 
 # --- term statistics -----------------------------------------------------------------

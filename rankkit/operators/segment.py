@@ -56,7 +56,9 @@ def segment_terms(terms: DataFrame, words: DataFrame) -> DataFrame:
 
 def segment_tokens(tokens: DataFrame, words: DataFrame,
                    keys: tuple[str, ...] = ("comment_id", "pos")) -> DataFrame:
-    """``(*keys, piece_no, piece)``: one row per piece of every token."""
-    pieces = segment_terms(tokens, words)
-    return (tokens.join(pieces, "term")
-            .select(*keys, F.posexplode("pieces").alias("piece_no", "piece")))
+    """``(*keys, piece_no, piece)``: one row per piece of every token. Only tokens with
+    a Han-script character meet the dictionary; all others stay where they are."""
+    han = tokens.where(has_han("term"))
+    split = han.join(segment_terms(han, words), "term").select(*keys, F.posexplode("pieces").alias("piece_no", "piece"))
+    whole = tokens.where(~has_han("term")).select(*keys, F.lit(0).alias("piece_no"), F.col("term").alias("piece"))
+    return split.unionByName(whole)

@@ -32,7 +32,7 @@ class TermSnapshot:
     @property
     def day(self) -> dt.date | None:
         """The last folded day."""
-        return self.table.state()[1]
+        return self.table.day
 
     def rows(self) -> DataFrame:
         """``(key, version, terms)`` of all documents; ``terms`` maps each term to its
@@ -52,14 +52,13 @@ class TermSnapshot:
 
     def totals(self) -> tuple[DataFrame, int]:
         """``(term, df)`` and the number of documents."""
-        number = self.table.state()[0]
-        df, size = store.read_term_stats(self.spark, f"{self.folder}/totals/{number}",
+        df, size = store.read_term_stats(self.spark, f"{self.folder}/totals/{self.table.version}",
                                          "document_frequency", "corpus_size")
         return df, size.first()["n_docs"]
 
     def fold(self, until: dt.date | None = None) -> None:
         """Fold the logged days that are not in the snapshot yet, up to ``until``."""
-        number, folded = self.table.state()
+        number, folded = self.table.version, self.table.day
         last = last_applied_day(self.spark, self.work)
         until = last if until is None or last is None else min(until, last)
         if until is None or (folded is not None and folded >= until):
@@ -85,4 +84,4 @@ class TermSnapshot:
             df = df.unionByName(before)
         df = df.groupBy("term").agg(F.sum("df").alias("df")).where("df > 0")
         store.write_term_stats(totals, df=df, size=self.spark.createDataFrame([(n_docs + added,)], "n_docs long"))
-        merge_rows(self.table, changes, self.version, until)
+        merge_rows(self.table, changes, self.table.parts_of(changes), self.version, until)

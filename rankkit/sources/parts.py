@@ -29,47 +29,43 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 class PartedTable:
     """The table in folder ``path``, with one row per ``key``, a whole number. Each
-    part covers ``part_keys`` keys; a stored table must be opened with the same number."""
+    part covers ``part_keys`` keys; a stored table must be opened with the same number.
+    One process at a time may write to it."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, part_keys: int = PART_KEYS):
-        self.spark, self.path, self.key, self.part_keys = spark, path, key, part_keys
-
-    def _versions(self) -> DataFrame | None:
-        return read_if_stored(self.spark, f"{self.path}/versions")
-
-    def state(self) -> tuple[int, dt.date | None]:
-        """Number of the last complete version, 0 if there is none, and its day."""
-        versions = self._versions()
-        if versions is None:
-            return 0, None
-        return tuple(versions.agg(F.max("version"), F.max("day")).first())
+        self.spark, self.path, self.key = spark, path, key
+        self.part = F.floor(F.col(key) / part_keys)
+        #: Number of the last complete version, 0 if there is none, and its day.
+        self.version, self.day = 0, None
+        #: The version that holds the current rows of each part.
+        self.versions: dict[int, int] = {}
+        stored = read_if_stored(spark, f"{path}/versions")
+        if stored is not None:
+            for row in stored.groupBy("part").agg(F.max("version").alias("version"), F.max("day").alias("day")).collect():
+                if row.part is None:
+                    self.version, self.day = row.version, row.day
+                else:
+                    self.versions[row.part] = row.version
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that hold, or would hold, the keys of ``rows``."""
-        part = F.floor(F.col(self.key) / self.part_keys).alias("part")
-        return [r.part for r in rows.select(part).distinct().collect()]
+        return [r[0] for r in rows.select(self.part).distinct().collect()]
 
     def read(self, parts: list[int] | None = None) -> DataFrame | None:
         """The current rows, of the given parts only; None if there are none."""
-        versions = self._versions()
-        if versions is None:
-            return None
-        stored = versions.where("part is not null")
-        if parts is not None:
-            stored = stored.where(F.col("part").isin(parts))
-        newest = stored.groupBy("part").agg(F.max("version").alias("version")).collect()
-        if not newest:
+        stored = [part for part in (self.versions if parts is None else parts) if part in self.versions]
+        if not stored:
             return None
-        return self.spark.read.parquet(*(f"{self.path}/data/{r.version}/_part={r.part}" for r in newest))
+        return self.spark.read.parquet(*(f"{self.path}/data/{self.versions[part]}/_part={part}" for part in stored))
 
-    def write(self, rows: DataFrame, day: dt.date | None) -> None:
-        """Replace all parts that ``rows`` belong to, and set the table's day."""
-        version = self.state()[0] + 1
-        folder = f"{self.path}/data/{version}"
-        (rows.withColumn("_part", F.floor(F.col(self.key) / self.part_keys)).hint("rebalance", "_part")
-         .write.mode("overwrite").partitionBy("_part").parquet(folder))
-        written = read_if_stored(self.spark, folder)
-        parts = [] if written is None else [r[0] for r in written.select("_part").distinct().collect()]
-        self.spark.createDataFrame([(version, part, day) for part in [*parts, None]],
-                                   "version int, part long, day date") \
-            .coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+    def write(self, rows: DataFrame, parts: list[int], day: dt.date | None) -> None:
+        """Replace ``parts``, all to which ``rows`` belong, and set the table's day."""
+        version = self.version + 1
+        (rows.withColumn("_part", self.part).hint("rebalance", "_part")
+         .write.mode("overwrite").partitionBy("_part").parquet(f"{self.path}/data/{version}"))
+        listed = F.array(*(F.lit(part).cast("long") for part in [*parts, None]))
+        (self.spark.range(0, 1, 1, 1)
+         .select(F.lit(version).alias("version"), F.explode(listed).alias("part"), F.lit(day).cast("date").alias("day"))
+         .write.mode("append").parquet(f"{self.path}/versions"))
+        self.version, self.day = version, day
+        self.versions.update(dict.fromkeys(parts, version))

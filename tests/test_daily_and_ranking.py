@@ -51,7 +51,7 @@ def test_merge_follows_a_growing_feed(spark, tmp_path):
     assert merged(spark, df, work) == as_set(latest_versions(df))
     assert merged(spark, df, work) == as_set(latest_versions(df))
     target = PartedTable(spark, f"{work}/target", "comment_id", 2)
-    assert target.state() == (4, dt.date(2026, 4, 4))
+    assert (target.version, target.day) == (4, dt.date(2026, 4, 4))
 
 
 def test_a_stop_while_a_part_is_written_loses_nothing(spark, tmp_path, monkeypatch):
