@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankkit.plans.comment_jobs import stop_words
 from rankkit.session import configure, run_dir
 from rankkit.streaming import comment_stream as cs
+from rankkit.streaming.visits import run_visits
 
 
 def _source(spark: SparkSession, base: str) -> str:
@@ -52,3 +53,9 @@ def streaming_document_frequency(spark: SparkSession, base: str) -> DataFrame:
     the terms of older ones."""
     return cs.run_document_frequency(spark, _source(spark, base), stop_words(spark, base),
                                      run_dir(spark, "stream_document_frequency"))
+
+
+def streaming_commenter_visits(spark: SparkSession, base: str) -> DataFrame:
+    """``(user_id, visit_start, visit_end, n_comments, n_articles)``: each commenter's
+    counted comments, grouped where at most 30 minutes lie between them."""
+    return run_visits(spark, _source(spark, base), run_dir(spark, "stream_visits"))

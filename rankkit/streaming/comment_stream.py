@@ -19,7 +19,7 @@ the watermark of the same length only bounds the state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,11 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything available now to ``write`` batch by batch, then stop."""
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
+
+
 def _batch_writer(out_dir: str):
     """A ``foreachBatch`` function writing each batch to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rankkit.streaming import comment_stream as cs
+from rankkit.streaming.visits import run_visits
 
 SCHEMA = ("comment_id long, article_id string, user_id long, parent_id long, "
           "comment_type string, create_ts timestamp, update_ts timestamp, "
@@ -56,3 +57,21 @@ def test_hourly_counts_and_retracting_document_frequency(spark, tmp_path):
     df = cs.run_document_frequency(spark, src, stop, str(tmp_path / "df"))
     got_df = {r.term: r.df for r in df.collect()}
     assert got_df == {"alpha": 1, "delta": 1, "beta": 2, "gamma": 2}
+
+
+def test_visits_stay_open_across_restarts(spark, tmp_path):
+    src, work = str(tmp_path / "feed"), str(tmp_path / "work")
+
+    def visits():
+        return sorted(((r.visit_start - T0).seconds // 60, (r.visit_end - T0).seconds // 60, r.n_comments, r.n_articles)
+                      for r in run_visits(spark, src, work, max_files_per_trigger=1).collect())
+
+    write(spark, src, [row(1, "a", 0, 0, 1), row(2, "b", 60, 60, 61, "a2"), row(1, "a", 0, 0, 62)], "part1")
+    assert visits() == [(0, 0, 1, 1), (60, 60, 1, 1)]
+    # A comment that arrives late lies exactly 30 minutes from both visits and joins them.
+    write(spark, src, [row(3, "c", 30, 30, 200), row(2, "b", 60, 60, 201, "a2"), row(4, "d", 91, 91, 202)], "part2")
+    assert visits() == [(0, 60, 3, 2), (91, 91, 1, 1)]
+    assert visits() == [(0, 60, 3, 2), (91, 91, 1, 1)]
+    # By now the first two are complete.
+    write(spark, src, [row(5, "e", 900, 900, 901)], "part3")
+    assert visits() == [(0, 60, 3, 2), (91, 91, 1, 1), (900, 900, 1, 1)]
