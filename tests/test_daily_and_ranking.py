@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rankkit.operators import daily_merge, graph, pagerank
+from rankkit.operators import daily_merge, graph, pagerank, random_walks
 from rankkit.operators.comments import latest_versions
 from rankkit.operators.random_walks import walk_ranks
 from rankkit.operators.ranking import global_rank, top_k_per_group
@@ -136,6 +136,20 @@ def test_random_walk_ranks_approach_the_fixed_point(spark, tmp_path):
         assert abs(got[k] - want[k]) <= 0.05 * want[k] + 0.01, (k, got[k], want[k])
 
 
+def test_walkers_are_stored_as_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(random_walks, "LINKS_PER_ROW", 3)
+    monkeypatch.setattr(random_walks, "WALKERS_AT_ONCE", 100)
+    pairs = [(0, d) for d in range(1, 9)] + [(0, 1)] + [(s, 0) for s in range(1, 8)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    est = {r.id: r.rank_est for r in walk_ranks(spark, edges, spark.range(9), str(tmp_path), walkers_per_page=3000).collect()}
+    rank = dict.fromkeys(range(9), 1.0)
+    for _ in range(200):
+        rank = {p: 0.15 + 0.85 * sum(rank[s] / (9 if s == 0 else 1) for s, d in pairs if d == p) for p in rank}
+    assert all(abs(est[p] - rank[p]) <= 0.05 * rank[p] for p in rank)
+    stored = spark.read.parquet(f"{tmp_path}/blocks")
+    assert stored.groupBy("block", "id").count().where("count > 1").isEmpty()
+
+
 def test_snapshot_equals_current_comments_whenever_it_is_folded(spark, tmp_path):
     df = rows(spark)
 
