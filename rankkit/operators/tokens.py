@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankkit.functions.text import terms
+from rankkit.functions.text import term_counts, terms
 from rankkit.operators.broadcast import broadcast_if_small
 
 
@@ -26,6 +26,12 @@ def term_arrays(docs: DataFrame, id_col: str, text_col: str,
     return docs.select(id_col, *keep, terms(text_col).alias("terms"))
 
 
+def count_terms(docs: DataFrame, id_col: str, text_col: str,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(id_col, *keep, term, tf)``: one row per distinct term of each row of ``docs``."""
+    return docs.select(id_col, *keep, F.inline(term_counts(text_col)))
+
+
 def remove_stopwords(tokens: DataFrame, stop: DataFrame,
                      term_col: str = "term") -> DataFrame:
     """Drop rows whose term is in ``stop`` (a cleaned ``(term)`` set).

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rankkit.functions.text import terms
 from rankkit.operators import daily_merge
+from rankkit.operators.broadcast import broadcast_if_small
 from rankkit.operators.comments import latest_versions
 from rankkit.operators.duplicates import exact_duplicates
 from rankkit.operators.segment import segment_tokens
@@ -24,7 +25,7 @@ from rankkit.operators.search import search_word as _search_word
 from rankkit.operators.term_snapshot import TermSnapshot
 from rankkit.operators.tfidf import (collection_frequency, doc_vectors, document_frequency,
                                      formatted_entries, scalar_count, term_frequency, tfidf)
-from rankkit.operators.tokens import remove_stopwords, term_arrays, tokenize
+from rankkit.operators.tokens import count_terms, remove_stopwords, term_arrays, tokenize
 from rankkit.session import run_dir, use_utc
 from rankkit.sources import store
 from rankkit.sources.tables import dictionary_words, stop_list, table
@@ -60,7 +61,8 @@ def content_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def comment_term_frequency(spark: SparkSession, base: str) -> DataFrame:
     """``(comment_id, term, tf)`` over non-stop terms of current comments."""
-    return term_frequency(content_tokens(spark, base), "comment_id")
+    docs = current_comments(spark, base).select("comment_id", "comment_body")
+    return remove_stopwords(count_terms(docs, "comment_id", "comment_body"), stop_words(spark, base))
 
 
 def comment_document_frequency(spark: SparkSession, base: str) -> DataFrame:
@@ -75,20 +77,22 @@ def comment_index(spark: SparkSession, base: str, integer_ratio: bool = False,
     ``n_docs`` counts every current comment, empty and stop-word-only ones
     included. With ``word`` only its terms are counted and weighted. The whole
     index stores its term counts first, so that the document frequencies come
-    from them and not from tokenizing every comment again.
+    from them and not from tokenizing every comment again; a vocabulary of usual
+    size then meets the counts where they are.
     """
     current = current_comments(spark, base).select("comment_id", "comment_body")
-    toks = tokenize(current, "comment_id", "comment_body")
+    tf = count_terms(current, "comment_id", "comment_body")
     if word is not None:
-        toks = toks.where(F.array_contains(terms(F.lit(word)), F.col("term")))
-    toks = remove_stopwords(toks, stop_words(spark, base))
-    tf = term_frequency(toks, "comment_id").withColumnRenamed("comment_id", "doc_id")
+        tf = tf.where(F.array_contains(terms(F.lit(word)), F.col("term")))
+    tf = remove_stopwords(tf, stop_words(spark, base)).withColumnRenamed("comment_id", "doc_id")
+    df = document_frequency(tf)
     if word is None:
-        counts = run_dir(spark, "term_counts")
-        tf.write.parquet(counts)
-        tf = spark.read.parquet(counts)
-    return tfidf(tf, document_frequency(tf), scalar_count(current),
-                 integer_ratio=integer_ratio)
+        stats = run_dir(spark, "term_counts")
+        store.write_term_stats(stats, tf=tf)
+        tf, = store.read_term_stats(spark, stats, "term_counts")
+        store.write_term_stats(stats, df=document_frequency(tf))
+        df = broadcast_if_small(*store.read_term_stats(spark, stats, "document_frequency"))
+    return tfidf(tf, df, scalar_count(current), integer_ratio=integer_ratio)
 
 
 def comment_tfidf_integer_ratio(spark: SparkSession, base: str) -> DataFrame:

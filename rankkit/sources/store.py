@@ -13,6 +13,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows of a range of a stored index, about.
+RANGE_ROWS = 4_000_000
+
 
 def _path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
@@ -61,10 +64,11 @@ def write_index(index: DataFrame, size: DataFrame, base: str) -> None:
     The index is range-partitioned and sorted on ``(term, doc_id)``: files
     are read in parallel, a very common term's postings are spread over
     several ranges, and Parquet row-group statistics on ``term`` let a
-    single-term lookup skip most of the index.
+    single-term lookup skip most of the index. There are enough ranges for each to
+    be sorted in little memory.
     """
     version = uuid.uuid4().hex
-    n = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), index.count() // RANGE_ROWS + 1)
     ordered = index.repartitionByRange(n, "term", "doc_id").sortWithinPartitions("term", "doc_id")
     write_table(ordered, base, f"{version}/index")
     write_table(size, base, f"{version}/corpus_size")

@@ -66,3 +66,14 @@ def test_version_stream_passes_each_version_once(spark, odd_tables):
     got = [tuple(r) for r in stream_jobs.streaming_comment_dedup(spark, odd_tables).collect()]
     assert len(got) == len({(r[0], r[6]) for r in got}) == len({(r[0], r[6]) for r in want})
     assert set(got) <= want
+
+
+def test_terms_are_not_grouped_by_comment(spark, tables, capsys):
+    comment_jobs.comment_term_frequency(spark, tables).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Aggregate(keys=[comment_id" not in plan
+
+
+def test_a_usual_vocabulary_meets_term_counts_where_they_are(spark, tables, capsys):
+    comment_jobs.comment_index(spark, tables).explain()
+    assert "BroadcastHashJoin [term" in capsys.readouterr().out

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from rankkit.functions.numbers import format_weight
 from rankkit.functions.text import normalize_spacing, strip_controls, terms
 from rankkit.functions.urls import normalize_url
+from rankkit.operators.tokens import count_terms
 from rankkit.sources.tables import dictionary_words, stop_list
 
 
@@ -62,3 +63,9 @@ def test_dictionary_cleaning(spark):
     got = sorted(tuple(r) for r in dictionary_words(
         spark.createDataFrame(rows, "word string")).collect())
     assert got == [("ab", 2), ("引擎", 2), ("搜索", 2)]
+
+
+def test_terms_are_counted_within_a_row(spark):
+    texts = spark.createDataFrame([(1, "Fox dog fox, FOX zebra"), (2, "one"), (3, ""), (4, None)], "id int, text string")
+    got = {(r.id, r.term, r.tf) for r in count_terms(texts, "id", "text").collect()}
+    assert got == {(1, "fox", 3), (1, "dog", 1), (1, "zebra", 1), (2, "one", 1)}
