@@ -9,7 +9,8 @@ Two stored tables are kept current, one day of ``received_ts`` at a time:
   terms are retracted and its new terms added (:func:`apply_term_batches`).
 
 The current-rows table is kept in parts by key (:mod:`rankkit.sources.parts`); a
-day's merge reads and writes only the parts that the batch touches. Term
+day's rows are added to the parts they belong to, and a part is written anew, without
+replaced rows, once many days have added to it. Term
 statistics are kept as a log with one folder per kind of row and day; the
 current state is the newest version of each document in the log.
 
@@ -25,7 +26,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankkit.operators.broadcast import broadcast_if_small
 from rankkit.operators.comments import latest_versions
+from rankkit.operators.tfidf import term_frequency
 from rankkit.sources.parts import PART_KEYS, PartedTable, read_if_stored
 
 
@@ -68,7 +71,7 @@ def merge_daily(spark: SparkSession, initial: DataFrame, arrivals: DataFrame, wo
     Returns the stored table. Calling again with the same ``work`` merges the days
     after the last merged one.
     """
-    target = PartedTable(spark, f"{work}/target", key, part_keys)
+    target = PartedTable(spark, f"{work}/target", key, part_keys, version)
     if not target.version:
         target.write(initial, target.parts_of(initial), None)
     staged, days = stage_by_day(spark, arrivals, f"{work}/arrivals", ts_col, target.day)
@@ -76,7 +79,7 @@ def merge_daily(spark: SparkSession, initial: DataFrame, arrivals: DataFrame, wo
         touched = {r["_day"]: r.parts for r in
                    staged.groupBy("_day").agg(F.collect_set(target.part).alias("parts")).collect()}
     for day in days:
-        merge_rows(target, staged.where(F.col("_day") == F.lit(day)).drop("_day"), touched[day], version, day)
+        target.add(latest_versions(staged.where(F.col("_day") == F.lit(day)).drop("_day"), key, version), touched[day], day)
     current = target.read()
     return initial.limit(0) if current is None else current.select(*initial.columns)
 
@@ -97,7 +100,8 @@ def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: st
     """Write the term-statistic changes of every pending day under ``work/log``.
 
     ``doc_terms(rows)`` turns rows ``(key, ...)`` into ``(key, term)``
-    occurrences (non-stop terms, one row per occurrence). A row takes effect
+    occurrences (non-stop terms, one row per occurrence), or into ``(key, term, tf)`` if
+    it counts them itself. A row takes effect
     when its key is new or its version is newer than the one before, and holds
     until the day of the next such row. All pending days are worked out in one
     pass with the day as a column. The log is partitioned by kind and day:
@@ -133,8 +137,10 @@ def apply_term_batches(spark: SparkSession, docs: DataFrame, doc_terms, work: st
                .withColumn("_until", F.lead("_day").over(by_day)))
     doc = F.struct(F.col(key).alias("key"), F.col(version).alias("version"),
                    F.col("_day").alias("day"), F.col("_until").alias("until"))
-    tf = (doc_terms(changed.withColumn(key, doc)).groupBy(key, "term")
-          .agg(F.count(F.lit(1)).alias("n")).select(F.col(key).alias("_doc"), "term", "n").persist())
+    counts = doc_terms(changed.withColumn(key, doc))
+    if "tf" not in counts.columns:
+        counts = term_frequency(counts, key)
+    tf = counts.select(F.col(key).alias("_doc"), "term", F.col("tf").alias("n")).persist()
     key_type = docs.schema[key].dataType
     none = {"key": F.lit(None).cast(key_type), "version": F.lit(None).cast("timestamp")}
     changes = tf.select("term", F.explode(F.array(
@@ -169,9 +175,12 @@ def current_term_stats(spark: SparkSession, work: str, key: str = "comment_id"
     version, summed document-frequency changes and the number of documents."""
     log = spark.read.parquet(f"{work}/log").where(
         F.col("day") <= F.lit(last_applied_day(spark, work)))
-    newest = (log.where(F.col("kind") == "version")
-              .groupBy(key).agg(F.max("version").alias("version")))
-    tf = (log.where(F.col("kind") == "tf").join(newest, [key, "version"])
+    versions = log.where(F.col("kind") == "version").select(key, "version")
+    newest = versions.groupBy(key).agg(F.max("version").alias("version"))
+    # Few versions are replaced, so that looking for those leaves the counts where they are.
+    edited = versions.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max("version").alias("_newest")).where("_n > 1")
+    replaced = versions.join(edited, key).where("version < _newest").select(key, "version")
+    tf = (log.where(F.col("kind") == "tf").join(broadcast_if_small(replaced), [key, "version"], "left_anti")
           .select(F.col(key).alias("doc_id"), "term", F.col("n").alias("tf")))
     df = (log.where(F.col("kind") == "df").groupBy("term")
           .agg(F.sum("n").alias("df")).where(F.col("df") > 0))

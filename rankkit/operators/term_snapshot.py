@@ -27,7 +27,7 @@ class TermSnapshot:
                  version: str = "update_ts", part_keys: int = PART_KEYS):
         self.spark, self.work, self.key, self.version = spark, work, key, version
         self.folder = f"{work}/snapshot"
-        self.table = PartedTable(spark, self.folder, key, part_keys)
+        self.table = PartedTable(spark, self.folder, key, part_keys, version)
 
     @property
     def day(self) -> dt.date | None:

@@ -11,7 +11,8 @@ from rankkit.operators.random_walks import walk_ranks
 from rankkit.operators.ranking import global_rank, top_k_per_group
 from rankkit.operators.term_snapshot import TermSnapshot
 from rankkit.operators.tfidf import document_frequency, term_frequency, tfidf
-from rankkit.operators.tokens import remove_stopwords, tokenize
+from rankkit.operators.tokens import count_terms, remove_stopwords, tokenize
+from rankkit.sources import parts
 from rankkit.sources.parts import PartedTable
 
 SCHEMA = ("comment_id long, update_ts timestamp, received_ts timestamp, comment_body string")
@@ -181,3 +182,26 @@ def test_snapshot_equals_current_comments_whenever_it_is_folded(spark, tmp_path)
     assert snapshot.rows().count() == 3
     snapshot.fold()
     assert contents(snapshot) == want and as_set(snapshot.totals()[0]) == set(counts.items())
+
+
+def test_a_day_is_added_without_writing_its_parts_again(spark, tmp_path, monkeypatch):
+    df, work = rows(spark), str(tmp_path / "merge")
+    assert merged(spark, df, work, part_keys=100) == as_set(latest_versions(df))
+    # The second version holds what came on the second day: comments 1 and 3.
+    assert {r.comment_id for r in spark.read.parquet(f"{work}/target/data/2").collect()} == {1, 3}
+    monkeypatch.setattr(parts, "MOST_ADDITIONS", 1)
+    work = str(tmp_path / "folded")
+    assert merged(spark, df, work, part_keys=100) == as_set(latest_versions(df))
+    target = PartedTable(spark, f"{work}/target", "comment_id", 100)
+    assert target.version > 4 and len(target.versions[0]) == 2
+
+
+def test_term_stats_take_counted_terms(spark, tmp_path):
+    df = rows(spark)
+
+    def counted(batch):
+        return count_terms(batch, "comment_id", "comment_body")
+
+    daily_merge.apply_term_batches(spark, df, counted, str(tmp_path))
+    tf, _, size = daily_merge.current_term_stats(spark, str(tmp_path))
+    assert as_set(tf) == as_set(counted(latest_versions(df))) and size.first()[0] == 4
