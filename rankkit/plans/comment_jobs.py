@@ -297,8 +297,7 @@ def apply_comment_days(spark: SparkSession, base: str, work: str, before: str |
     stop = stop_words(spark, base)
 
     def doc_terms(batch: DataFrame) -> DataFrame:
-        toks = tokenize(batch.select("comment_id", "comment_body"), "comment_id", "comment_body")
-        return remove_stopwords(toks, stop).select("comment_id", "term")
+        return remove_stopwords(count_terms(batch, "comment_id", "comment_body"), stop)
 
     rows = comments(spark, base).select("comment_id", "update_ts", "received_ts",
                                         "comment_body")
@@ -312,7 +311,7 @@ def update_term_stats(spark: SparkSession, base: str, work: str) -> DataFrame:
     ``work`` and return the resulting index ``(doc_id, term, tf, df, weight)``."""
     apply_comment_days(spark, base, work)
     tf, df, size = daily_merge.current_term_stats(spark, work)
-    return tfidf(tf, df, size.select("n_docs").scalar())
+    return tfidf(tf, broadcast_if_small(df), size.select("n_docs").scalar())
 
 
 def incremental_term_stats(spark: SparkSession, base: str) -> DataFrame:
