@@ -19,12 +19,10 @@ the watermark of the same length only bounds the state.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from rankkit.functions.text import terms
 from rankkit.operators.broadcast import broadcast_if_small
@@ -146,45 +144,23 @@ def trending_terms(daily: DataFrame, k: int = 20) -> DataFrame:
 
 # --- document frequency with retractions -----------------------------------------
 
-_DELTA_SCHEMA = "term string, delta long"
-_VERSION_STATE = "version long, terms array<string>"
-
-
-def _version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                    ) -> Iterator[pd.DataFrame]:
-    """Per comment: keep the newest version's distinct terms in state and emit
-    ``-1`` for the terms it replaces and ``+1`` for its own. Versions are
-    ``update_ts`` in epoch microseconds."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["version"].idxmax()]
-    old_terms: set[str] = set()
-    if state.exists:
-        old_version, old = state.get
-        if int(newest["version"]) <= int(old_version):
-            return
-        old_terms = set(old)
-    new_terms = set(newest["terms"])
-    state.update((int(newest["version"]), sorted(new_terms)))
-    out = ([(t, -1) for t in sorted(old_terms - new_terms)]
-           + [(t, 1) for t in sorted(new_terms - old_terms)])
-    if out:
-        yield pd.DataFrame(out, columns=["term", "delta"])
-
-
-def term_deltas(stream: DataFrame, stop: DataFrame) -> DataFrame:
-    """``(term, delta)``: document-frequency changes as versions arrive."""
-    versions = stream.select("comment_id", F.unix_micros("update_ts").alias("version"),
-                             F.array_distinct(terms("comment_body")).alias("terms"))
-    deltas = versions.groupBy("comment_id").applyInPandasWithState(
-        _version_deltas, _DELTA_SCHEMA, _VERSION_STATE, "append", "NoTimeout")
-    return deltas.join(broadcast_if_small(stop), "term", "left_anti")
+def newest_terms(stream: DataFrame) -> DataFrame:
+    """``(comment_id, terms)``: the distinct terms of each comment's newest version so
+    far. State holds one row per comment; a newer version replaces it."""
+    version = F.struct(F.col("update_ts").alias("version"), F.array_distinct(terms("comment_body")).alias("terms"))
+    return (stream.select("comment_id", version.alias("version")).groupBy("comment_id")
+            .agg(F.max("version").alias("newest")).select("comment_id", F.col("newest.terms").alias("terms")))
 
 
 def run_document_frequency(spark: SparkSession, source: str, stop: DataFrame,
                            work: str) -> DataFrame:
-    """Run :func:`term_deltas` into a file sink and sum it to ``(term, df)``."""
-    deltas = term_deltas(comment_stream(spark, source), stop)
-    _run(deltas.writeStream.format("parquet").option("path", f"{work}/deltas"),
+    """Run :func:`newest_terms` and count the comments of each non-stop term: ``(term, df)``.
+
+    Every batch writes the comments it changed. Only the last row of a comment counts,
+    so the terms of replaced versions are taken back."""
+    newest = newest_terms(comment_stream(spark, source))
+    _run(newest.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work}/updates")),
          f"{work}/checkpoint")
-    return (spark.read.parquet(f"{work}/deltas").groupBy("term")
-            .agg(F.sum("delta").alias("df")).where(F.col("df") > 0))
+    current = _latest_per_key(spark, f"{work}/updates", ["comment_id"], "terms")
+    held = current.select(F.explode("terms").alias("term")).join(broadcast_if_small(stop), "term", "left_anti")
+    return held.groupBy("term").agg(F.count(F.lit(1)).alias("df"))

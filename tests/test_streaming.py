@@ -75,3 +75,17 @@ def test_visits_stay_open_across_restarts(spark, tmp_path):
     # By now the first two are complete.
     write(spark, src, [row(5, "e", 900, 900, 901)], "part3")
     assert visits() == [(0, 60, 3, 2), (91, 91, 1, 1), (900, 900, 1, 1)]
+
+
+def test_newest_terms_keep_one_version_of_each_comment(spark):
+    found = cs.newest_terms(spark.createDataFrame(FIRST + SECOND, SCHEMA))
+    assert {r.comment_id: sorted(r.terms) for r in found.collect()} == {
+        1: ["alpha", "delta"], 2: ["beta", "gamma", "the"], 3: ["gamma"], 4: ["beta"]}
+
+
+def test_document_frequency_takes_back_edited_terms_after_a_restart(spark, tmp_path):
+    src, work = str(tmp_path / "feed"), str(tmp_path / "work")
+    stop = spark.createDataFrame([("the",)], "term string")
+    for part, want in ((FIRST, {"alpha": 1, "beta": 2, "gamma": 1}), (SECOND, {"alpha": 1, "delta": 1, "beta": 2, "gamma": 2})):
+        write(spark, src, part, "part")
+        assert {r.term: r.df for r in cs.run_document_frequency(spark, src, stop, work).collect()} == want
