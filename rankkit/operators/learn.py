@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,13 @@ def text_features(docs: DataFrame, text_col: str) -> DataFrame:
                         F.log1p(F.size(F.array_distinct("terms")).cast("double"))))
 
 
+def without_stopwords(docs: DataFrame, stop: DataFrame) -> DataFrame:
+    """``docs`` with the terms of the stop list ``(term)`` left out of the array ``terms``."""
+    words = [row.term for row in stop.collect()]
+    remover = StopWordsRemover(inputCol="terms", outputCol="_kept", stopWords=words, caseSensitive=True)
+    return remover.transform(docs).withColumn("terms", F.col("_kept")).drop("_kept")
+
+
 def pick_classifier() -> Pipeline:
     """Logistic regression on the comment's length features."""
     return Pipeline(stages=[

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankkit.functions.text import terms
 from rankkit.operators import learn
 from rankkit.operators.ranking import top_k_per_group
 from rankkit.operators.tfidf import document_frequency, tfidf
 from rankkit.plans.comment_jobs import current_comments, stop_words
 from rankkit.session import run_dir, use_utc
+from rankkit.sources import store
 
 #: Comments written before this instant train the pick model; later ones are scored.
 SCORING_START = "2026-05-01 00:00:00"
@@ -32,13 +34,14 @@ def comment_topic_clusters(spark: SparkSession, base: str, k: int = TOPICS) -> D
     """``(comment_id, topic, topic_terms)``: each current comment's topic and
     the five most characteristic non-stop terms of that topic (TF-IDF with
     topics as documents)."""
-    docs = learn.text_features(current_comments(spark, base), "comment_body") \
-        .select("comment_id", "terms", "log_len") \
-        .withColumn("_stop", stop_words(spark, base).agg(F.collect_set("term")).scalar()) \
-        .withColumn("terms", F.filter("terms", lambda t: ~F.array_contains("_stop", t))) \
-        .drop("_stop")
+    work = run_dir(spark, "topics")
+    docs = current_comments(spark, base).select("comment_id", terms("comment_body").alias("terms"))
+    # The terms and topics are stored, as every step of the model reads them again.
+    store.write_table(learn.without_stopwords(docs, stop_words(spark, base)), work, "terms")
+    docs = store.read_table(spark, work, "terms")
     model = learn.topic_model(k).fit(docs)
-    assigned = model.transform(docs).select("comment_id", "topic", "terms")
+    store.write_table(model.transform(docs).select("comment_id", "topic", "terms"), work, "topics")
+    assigned = store.read_table(spark, work, "topics")
     toks = assigned.select("topic", F.explode("terms").alias("term"))
     tf = toks.groupBy("topic", "term").agg(F.count(F.lit(1)).alias("tf"))
     weights = tfidf(tf, document_frequency(tf, "topic"),

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from rankkit.functions.text import terms
+from rankkit.operators import learn
 from rankkit.plans import comment_jobs, estimate_jobs, graph_jobs, learn_jobs
 
 
@@ -76,3 +77,9 @@ def test_random_walk_ranks_track_the_exact_ranks(spark, tables):
     for p, r in ref.items():
         if r >= 10:
             assert abs(est[p] - r) <= 0.1 * r
+
+
+def test_stop_words_are_left_out_of_term_arrays(spark):
+    docs = spark.createDataFrame([(1, ["the", "fox", "the", "fox"]), (2, ["the"]), (3, [])], "id int, terms array<string>")
+    stop = spark.createDataFrame([("the",)], "term string")
+    assert {r.id: r.terms for r in learn.without_stopwords(docs, stop).collect()} == {1: ["fox", "fox"], 2: [], 3: []}
