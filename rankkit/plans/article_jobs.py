@@ -10,20 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankkit.operators.broadcast import broadcast_if_small
 from rankkit.operators.ranking import top_k_per_group
-from rankkit.operators.tfidf import document_frequency, term_frequency, tfidf
-from rankkit.operators.tokens import remove_stopwords, tokenize
+from rankkit.operators.tfidf import document_frequency, tfidf
+from rankkit.operators.tokens import count_terms, remove_stopwords
 from rankkit.plans.comment_jobs import current_comments, stop_words
 from rankkit.plans.url_jobs import articles, attach_rank, section, url_pagerank_job
+from rankkit.session import run_dir
+from rankkit.sources import store
 
 
 def _grouped_tfidf(docs: DataFrame, group: str, stop: DataFrame) -> DataFrame:
     """TF-IDF with each ``group`` value's comments as one document; ``n_docs``
-    counts the groups that have comments, with or without terms."""
-    toks = remove_stopwords(tokenize(docs, "comment_id", "comment_body", keep=(group,)), stop)
-    tf = term_frequency(toks, group)
+    counts the groups that have comments, with or without terms. The term counts are
+    stored first, so that comments are tokenized once."""
+    spark, stats = docs.sparkSession, run_dir(docs.sparkSession, "thread_terms")
+    counts = remove_stopwords(count_terms(docs, "comment_id", "comment_body", keep=(group,)), stop)
+    store.write_term_stats(stats, tf=counts.groupBy(group, "term").agg(F.sum("tf").alias("tf")))
+    tf, = store.read_term_stats(spark, stats, "term_counts")
+    store.write_term_stats(stats, df=document_frequency(tf, group))
+    df = broadcast_if_small(*store.read_term_stats(spark, stats, "document_frequency"))
     n_docs = docs.select(group).distinct().agg(F.count(F.lit(1))).scalar()
-    return tfidf(tf, document_frequency(tf, group), n_docs, doc_col=group)
+    return tfidf(tf, df, n_docs, doc_col=group)
 
 
 def article_tfidf(spark: SparkSession, base: str) -> DataFrame:
