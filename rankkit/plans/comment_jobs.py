@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rankkit.functions.text import terms
 from rankkit.operators import daily_merge
 from rankkit.operators.broadcast import broadcast_if_small
-from rankkit.operators.comments import latest_versions
+from rankkit.operators.comments import dealt_by_key, latest_versions
 from rankkit.operators.duplicates import exact_duplicates
 from rankkit.operators.segment import segment_tokens
 from rankkit.operators.ranking import global_rank
@@ -45,7 +45,7 @@ def stop_words(spark: SparkSession, base: str) -> DataFrame:
 
 def current_comments(spark: SparkSession, base: str) -> DataFrame:
     """One current row per comment, all columns as stored."""
-    return latest_versions(comments(spark, base))
+    return latest_versions(dealt_by_key(comments(spark, base)))
 
 
 def comment_tokens(spark: SparkSession, base: str) -> DataFrame:

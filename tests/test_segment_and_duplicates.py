@@ -1,3 +1,4 @@
+from rankkit.operators.comments import dealt_by_key, latest_versions
 from rankkit.operators.duplicates import exact_duplicates
 from rankkit.operators.segment import segment_terms
 from rankkit.sources.tables import dictionary_words
@@ -33,3 +34,13 @@ def test_exact_duplicates_ignore_case_and_spacing(spark):
     df = spark.createDataFrame(rows, "comment_id long, comment_body string")
     got = sorted(tuple(r) for r in exact_duplicates(df, "comment_id", "comment_body").collect())
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 2), (8, 4, 2)]
+
+
+def test_versions_are_dealt_over_as_many_tasks_as_their_number_asks_for(spark):
+    rows = spark.range(4000).selectExpr("id % 2000 AS comment_id", "id AS update_ts")
+    dealt = dealt_by_key(rows, task_rows=100)
+    assert dealt.rdd.getNumPartitions() == 41 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    newest = latest_versions(dealt)
+    assert newest.rdd.getNumPartitions() == 41
+    assert {tuple(r) for r in newest.collect()} == {(i, i + 2000) for i in range(2000)}
+    assert dealt_by_key(rows) is rows
