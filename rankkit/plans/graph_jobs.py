@@ -43,6 +43,16 @@ def _graph(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFr
     return adj, edges, nodes
 
 
+def _stored_graph(spark: SparkSession, base: str, state_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The graph as a job with state in ``state_dir`` first read it; the lines are parsed once."""
+    path = f"{state_dir}/adjacency"
+    if not pagerank._exists(spark, path):
+        read_adjacency(spark, base).write.mode("overwrite").parquet(path)
+    adj = spark.read.parquet(path)
+    edges = graph.graph_edges(adj)
+    return adj, edges, graph.graph_nodes(edges, adj)
+
+
 def graph_nodes(spark: SparkSession, base: str) -> DataFrame:
     """``(page_id)``: pages with a line or an in-link."""
     return _graph(spark, base)[2]
@@ -102,7 +112,7 @@ def pagerank_first_step_convergence(spark: SparkSession, base: str,
 
 def run_pagerank(spark: SparkSession, base: str, state_dir: str, **kwargs) -> pagerank.RankResult:
     """Run or resume the iteration over the graph file with state in ``state_dir``."""
-    adj, edges, nodes = _graph(spark, base)
+    adj, edges, nodes = _stored_graph(spark, base, state_dir)
     start = graph.starting_ranks(adj, nodes).withColumnRenamed("page_id", "id")
     return pagerank.iterate(spark, edges, start, state_dir, **kwargs)
 
@@ -114,7 +124,7 @@ def pagerank_ten_rounds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _job_result(spark: SparkSession, base: str, res: pagerank.RankResult) -> DataFrame:
-    _, edges, nodes = _graph(spark, base)
+    _, edges, _ = _stored_graph(spark, base, res.state_dir)
     ranks = res.ranks.withColumnRenamed("id", "page_id")
     return (graph.adjacency_lists(edges, ranks)
             .withColumn("iterations", F.lit(res.iterations).cast("int"))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankkit.operators import graph, pagerank
+from rankkit.plans import graph_jobs
 from rankkit.sources.adjacency import adjacency_lines, parse_adjacency
 
 TEN_PAGES = ["1 1.0 2 3 4", "2 1.0 1 5", "3 1.0 1", "4 1.0 3 6", "5 1.0 1 7",
@@ -127,3 +128,12 @@ def test_profile_counts(spark):
 def test_ranks_must_be_finite_decimals(spark, line):
     with pytest.raises(Exception, match="malformed adjacency line"):
         parse_adjacency(spark.createDataFrame([(line,)], "line string")).collect()
+
+
+def test_a_restarted_job_does_not_read_the_lines_again(spark, work):
+    lines = [("1 1.0 2 3",), ("2 1.0 3",), ("3 1.0 1",)]
+    spark.createDataFrame(lines, "line string").write.parquet(f"{work}/tables/rank_lines.parquet")
+    assert graph_jobs.finish_pagerank_job(spark, f"{work}/tables", f"{work}/state", stop_after=1) is None
+    rows = graph_jobs.finish_pagerank_job(spark, f"{work}/no-tables-here", f"{work}/state").collect()
+    assert {(r.page_id, tuple(r.links)) for r in rows} == {(1, (2, 3)), (2, (3,)), (3, (1,))}
+    assert all(r.converged and r.iterations > 1 for r in rows)
