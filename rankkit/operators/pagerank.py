@@ -210,11 +210,10 @@ def iterate(spark: SparkSession, edges: DataFrame, start: DataFrame, state_dir:
                 F.count(F.lit(1)).alias("n_nodes"),
             ).write.mode("overwrite").parquet(_round_path(state_dir, nxt))
             stats = obs.get
-            spark.createDataFrame(
-                [(stats["n_converged"], stats["max_delta"], stats["total_rank"],
-                  stats["dangling_rank"], stats["n_nodes"])],
-                "n_converged bigint, max_delta double, total_rank double, "
-                "dangling_rank double, n_nodes bigint",
+            kinds = {"n_converged": "bigint", "max_delta": "double", "total_rank": "double",
+                     "dangling_rank": "double", "n_nodes": "bigint"}
+            spark.range(0, 1, 1, 1).select(
+                *(F.lit(stats[name]).cast(kind).alias(name) for name, kind in kinds.items())
             ).write.mode("overwrite").parquet(f"{trace_dir}/round={nxt:05d}")
             last, converged, ran = nxt, stats["n_converged"] == stats["n_nodes"], ran + 1
     finally:

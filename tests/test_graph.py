@@ -137,3 +137,10 @@ def test_a_restarted_job_does_not_read_the_lines_again(spark, work):
     rows = graph_jobs.finish_pagerank_job(spark, f"{work}/no-tables-here", f"{work}/state").collect()
     assert {(r.page_id, tuple(r.links)) for r in rows} == {(1, (2, 3)), (2, (3,)), (3, (1,))}
     assert all(r.converged and r.iterations > 1 for r in rows)
+
+
+def test_each_round_adds_one_file_to_the_trace(spark, work):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "src long, dst long")
+    start = graph.graph_nodes(edges, id_col="id").withColumn("rank", F.lit(1.0))
+    pagerank.iterate(spark, edges, start, work, fixed_rounds=2)
+    assert len(pagerank.read_trace(spark, work).inputFiles()) == 2
